@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 MAX_OFFSET_ROWS = 2_000_000
 
 
-def cumulative_sums(df: DataFrame, group_cols: list[str], order_col: str, weight_cols: list[str],
+def cumulative_sums(df: DataFrame, group_col: str | list[str], order_col: str, weight_cols: list[str],
                     num_partitions: int | None = None, descending: bool = False) -> DataFrame:
     """Add ``cum_<w>``: the sum of ``w`` over rows of the same group whose order
     value is at or before this row's (inclusive), for each weight column.
@@ -31,27 +31,31 @@ def cumulative_sums(df: DataFrame, group_cols: list[str], order_col: str, weight
     which also removes any hot key.  Order values must not be NULL.  With
     ``descending`` the order runs from the largest value down.
     """
+    if isinstance(group_col, list):
+        if len(group_col) != 1:
+            raise ValueError("cumulative_sums takes one group column")
+        group_col = group_col[0]
     spark = df.sparkSession
     from txnrisk.config import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    keys = [F.col(g).asc() for g in group_cols] + [order]
+    keys = [F.col(group_col).asc(), order]
     # Reliable checkpoint: the partition layout must be identical when the
     # offsets are computed and when the running sums are added.
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
 
-    totals = (ranged.groupBy(F.spark_partition_id().alias("__pid"), *group_cols)
+    totals = (ranged.groupBy(F.spark_partition_id().alias("__pid"), group_col)
               .agg(*[F.sum(w).alias(w) for w in weight_cols]))
     n_tot = totals.count()
     if n_tot > MAX_OFFSET_ROWS:
         raise ValueError(f"{n_tot} partition offsets exceed {MAX_OFFSET_ROWS}; use fewer groups or partitions")
     offsets: dict[tuple, list[float]] = {}
-    running: dict[tuple, list[float]] = {}
+    running: dict[object, list[float]] = {}
     for row in sorted(totals.collect(), key=lambda r: r["__pid"]):
-        g = tuple(row[c] for c in group_cols)
+        g = row[group_col]
         before = running.get(g, [0] * len(weight_cols))
-        offsets[(row["__pid"],) + g] = list(before)
+        offsets[(row["__pid"], g)] = list(before)
         running[g] = [b + (row[w] or 0) for b, w in zip(before, weight_cols)]
 
     cum_names = [f"cum_{w}" for w in weight_cols]
@@ -61,20 +65,22 @@ def cumulative_sums(df: DataFrame, group_cols: list[str], order_col: str, weight
 
     def add_running(batches):
         pid = TaskContext.get().partitionId()
-        carry: dict[tuple, list] = {}
+        carry: dict[object, list] = {}
         for pdf in batches:
             if pdf.empty:
                 yield pdf.assign(**{c: pdf[w] for c, w in zip(cum_names, weight_cols)})
                 continue
-            gkey = (pdf[group_cols].apply(tuple, axis=1) if group_cols
-                    else pd.Series([()] * len(pdf), index=pdf.index))
+            g = pdf[group_col]
             w = pdf[weight_cols].fillna(0)
-            within = w.groupby(gkey, sort=False).cumsum()
-            base_of = {g: carry.get(g, offsets.get((pid,) + g, zero)) for g in gkey.unique()}
-            base = pd.DataFrame([base_of[g] for g in gkey], columns=weight_cols, index=pdf.index)
-            cum = within + base
-            for g, idx in gkey.groupby(gkey, sort=False).groups.items():
-                carry[g] = cum.loc[idx[-1], weight_cols].tolist()
-            yield pdf.assign(**{c: cum[w_].to_numpy() for c, w_ in zip(cum_names, weight_cols)})
+            within = w.groupby(g.to_numpy(), sort=False).cumsum().to_numpy()
+            firsts = g.drop_duplicates().tolist()
+            base = pd.DataFrame([carry.get(x, offsets.get((pid, x), zero)) for x in firsts],
+                                index=firsts, columns=weight_cols)
+            cum = pd.DataFrame(within + base.reindex(g.to_numpy()).to_numpy(), columns=weight_cols)
+            last = cum.groupby(g.to_numpy(), sort=False).last()
+            for x, vals in zip(last.index, last.to_numpy().tolist()):
+                carry[x] = vals
+            out = {c: cum[w_].to_numpy() for c, w_ in zip(cum_names, weight_cols)}
+            yield pdf.assign(**out)
 
     return ranged.mapInPandas(add_running, schema)
