@@ -63,3 +63,49 @@ def text_to_double(text: Column) -> Column:
 def quote_name(name: str) -> str:
     """Backtick-quote a column name for SQL text and column references."""
     return "`" + name.replace("`", "``") + "`"
+
+
+# SQL-text forms of the expressions above.  Wide projections (hundreds of
+# columns) are written as SQL text and passed to one ``selectExpr`` call, which
+# keeps plan construction to a single round trip to the JVM.
+
+def sql_str(text: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_DEC = f"try_cast(trim(%s) AS DECIMAL(38,18))"
+
+
+def sql_text_to_long(x: str) -> str:
+    d = _DEC % x
+    return (f"CASE WHEN {x} RLIKE {sql_str(DECIMAL_TEXT)} AND {d} = floor({d}) "
+            f"AND {d} BETWEEN {LONG_MIN} AND {LONG_MAX} THEN CAST({d} AS BIGINT) END")
+
+
+def sql_text_to_double(x: str) -> str:
+    return f"CASE WHEN {x} RLIKE {sql_str(DECIMAL_TEXT)} THEN try_cast(trim({x}) AS DOUBLE) END"
+
+
+def sql_typed_value(x: str, spark_type: str) -> str:
+    """SQL converting text ``x`` to ``spark_type`` (NULL when it does not convert)."""
+    if spark_type in ("bigint", "int", "smallint", "tinyint"):
+        return f"CAST({sql_text_to_long(x)} AS {spark_type})"
+    if spark_type in ("double", "float") or spark_type.startswith("decimal"):
+        return f"CAST({sql_text_to_double(x)} AS {spark_type})"
+    return f"CAST({x} AS {spark_type})"
+
+
+def sql_literal(value: object, spark_type: str) -> str:
+    """A constant of ``spark_type`` from a Python value, via its text."""
+    if value is None:
+        return f"CAST(NULL AS {spark_type})"
+    if spark_type == "string":
+        return sql_str(str(value))
+    return f"try_cast({sql_str(str(value))} AS {spark_type})"
+
+
+def sql_unpivot(columns: list[str], cast: str) -> str:
+    """``inline`` of (column, value) structs, one per column, values cast to ``cast``."""
+    parts = [f"named_struct('column', {sql_str(c)}, 'value', CAST({quote_name(c)} AS {cast}))" for c in columns]
+    return "inline(array(" + ", ".join(parts) + "))"

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnrisk.functions.columns import quote_name
+from txnrisk.functions.columns import quote_name, sql_unpivot
 from txnrisk.operators.profile import null_counts
 from txnrisk.operators.ranking import cumulative_sums
 from txnrisk.operators.schema import KEY, LABEL, role_of
@@ -70,9 +70,7 @@ class FeatureState:
 
 def _long(df: DataFrame, columns: list[str], cast: str) -> DataFrame:
     """(column, value) pairs for the given columns, unpivoted inside each task."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(quote_name(c)).cast(cast).alias("value"))
-                      for c in columns])
-    return df.select(F.inline(pairs))
+    return df.selectExpr(sql_unpivot(columns, cast))
 
 
 def exact_medians(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -229,9 +227,7 @@ def encode_categories(rows: DataFrame, categories: DataFrame, columns: list[str]
     ``categories`` is (column, value, idx, width); it is as large as the one-hot
     layout, so it is joined like any table rather than broadcast blindly.
     """
-    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(quote_name(c)).cast("string").alias("value"))
-                      for c in columns])
-    long = rows.select(key, F.inline(pairs))
+    long = rows.selectExpr(quote_name(key), sql_unpivot(columns, "string"))
     widths = categories.select("column", "width").distinct()
     j = (long.join(categories.select("column", "value", "idx"), ["column", "value"], "left")
          .join(widths, "column", "left"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnrisk.functions.columns import quote_name
+from txnrisk.functions.columns import quote_name, sql_str, sql_unpivot
 from txnrisk.operators.schema import NUMERIC_TYPES
 
 
@@ -20,12 +20,10 @@ def null_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     NaN is a value, not NULL.  null_ratio is NULL for an empty table.
     """
     columns = list(df.columns) if columns is None else columns
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    aggs += [F.count(F.col(quote_name(c))).alias(f"__c{i}") for i, c in enumerate(columns)]
-    wide = df.agg(*aggs)
-    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.lit(i).alias("pos"),
-                                 F.col(f"__c{i}").alias("n_present")) for i, c in enumerate(columns)])
-    return (wide.select(F.col("__n").alias("n_rows"), F.inline(entries))
+    wide = df.selectExpr("count(1) AS __n", *[f"count({quote_name(c)}) AS __c{i}" for i, c in enumerate(columns)])
+    entries = ", ".join(f"named_struct('column', {sql_str(c)}, 'pos', {i}, 'n_present', __c{i})"
+                        for i, c in enumerate(columns))
+    return (wide.selectExpr("__n AS n_rows", f"inline(array({entries}))")
             .select("column", "pos", (F.col("n_rows") - F.col("n_present")).alias("n_null"), "n_rows",
                     F.try_divide(F.col("n_rows") - F.col("n_present"), F.col("n_rows")).cast("double")
                     .alias("null_ratio")))
@@ -43,9 +41,7 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
     if not columns:
         return df.sparkSession.createDataFrame(
             [], "column string, n bigint, mean double, stddev double, min double, max double")
-    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(quote_name(c)).cast("double").alias("value"))
-                      for c in columns])
-    long = df.select(F.inline(pairs))
+    long = df.selectExpr(sql_unpivot(columns, "double"))
     out = long.groupBy("column").agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"), F.max("value").alias("max"))
