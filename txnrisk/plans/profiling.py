@@ -190,8 +190,15 @@ def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rows_missing_value(spark: SparkSession, data_dir: str, column: str = "dist1") -> DataFrame:
-    """Joined labeled rows whose ``column`` is NULL."""
-    return profile.missing_rows(tables.joined(spark, data_dir, "train"), column, [KEY, LABEL])
+    """Joined labeled rows whose ``column`` is NULL.
+
+    Only the key, the label and the chosen column are read from the
+    transaction table; identity rows keep all columns, since they fix the
+    number of joined rows per transaction.
+    """
+    txn_cols = tables.read_table(spark, data_dir, "txn_train").columns
+    wanted = [LABEL] + ([column] if column in txn_cols and column not in (KEY, LABEL) else [])
+    return profile.missing_rows(tables.joined(spark, data_dir, "train", wanted), column, [KEY, LABEL])
 
 
 ROWS_MISSING_VALUE_SQL = """
