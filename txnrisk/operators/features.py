@@ -220,17 +220,26 @@ def state_frames(state: FeatureState, spark) -> tuple[DataFrame, DataFrame]:
     return num, cat
 
 
+# Largest category dictionary (one-hot slots) that is broadcast to every task.
+MAX_BROADCAST_CATEGORIES = 2_000_000
+
+
 def encode_categories(rows: DataFrame, categories: DataFrame, columns: list[str], key: str = KEY) -> DataFrame:
     """One row per input row and categorical column: the value, its index
     (k when NULL or unseen), its one-hot slot (NULL when all zeros) and k.
 
-    ``categories`` is (column, value, idx, width); it is as large as the one-hot
-    layout, so it is joined like any table rather than broadcast blindly.
+    ``categories`` is (column, value, idx, width): the one-hot layout, which
+    the model holds anyway.  It is broadcast when its size is within
+    ``MAX_BROADCAST_CATEGORIES`` (checked), so hot values such as a flag's 'T'
+    or the many NULLs never gather in one shuffle partition; beyond that a
+    shuffle join is used.  Widths (one row per column) are always broadcast.
     """
     long = rows.selectExpr(quote_name(key), sql_unpivot(columns, "string"))
-    widths = categories.select("column", "width").distinct()
-    j = (long.join(categories.select("column", "value", "idx"), ["column", "value"], "left")
-         .join(widths, "column", "left"))
+    cats = categories.select("column", "value", "idx")
+    widths = categories.groupBy("column").agg(F.max("width").alias("width"))
+    small = categories.count() <= MAX_BROADCAST_CATEGORIES
+    j = (long.join(F.broadcast(cats) if small else cats, ["column", "value"], "left")
+         .join(F.broadcast(widths), "column", "left"))
     k = F.coalesce(F.col("width"), F.lit(0))
     idx = F.coalesce(F.col("idx"), k)
     return j.select(key, "column", "value", idx.cast("int").alias("category_index"),
