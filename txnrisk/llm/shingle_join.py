@@ -23,7 +23,7 @@ from txnrisk.llm.text_bytes import LOWER, WHITE_SPACE, SpanHasher, member_of, mi
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-# Frequent tokens stand for this many tokens each at least, so there are at most total / share of them.
+# Tokens seen in this many documents are frequent, as long as there are no more than FREQUENT_TOKENS of them.
 FREQUENT_TOKENS = 1 << 20
 LEAST_FREQUENT = 20
 CHUNK_TOKENS = 4 << 20
@@ -59,22 +59,18 @@ def set_id(tokens: np.ndarray) -> int:
     return int(mix(mix(tokens).sum(keepdims=True) * FACTORS[0] + (tokens * FACTORS[1]).sum(keepdims=True))[0] >> np.uint64(1)) if len(tokens) else -1
 
 
-def frequent_tokens(documents: DataFrame, total_bytes: int) -> np.ndarray:
-    """Tokens of many documents, sorted.
+def frequent_tokens(documents: DataFrame) -> np.ndarray:
+    """The tokens that most documents share, sorted, FREQUENT_TOKENS at most.
 
-    A token counts as frequent from a number of documents that grows with the
-    collection, so the result stays within FREQUENT_TOKENS at any size.  Tasks
-    report only what is as frequent in a part of what they read; every frequent
-    token is so in some part.
+    Tasks report the tokens that they see in several documents.  Which tokens
+    count as frequent only decides how they are indexed, not what is found.
     """
-    least = max(LEAST_FREQUENT, total_bytes // 2 // FREQUENT_TOKENS)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, held, size = SpanHasher(), [], 0
 
         def part() -> pa.RecordBatch:
-            tokens, counts = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-            often = counts > max(1, least * size * 2 // max(total_bytes, 1))
+            tokens, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+            often = counts > 1
             return pa.RecordBatch.from_arrays([pa.array(tokens[often].astype(np.int64)), pa.array(counts[often])], names=["token", "n"])
 
         for batch in batches:
@@ -86,9 +82,16 @@ def frequent_tokens(documents: DataFrame, total_bytes: int) -> np.ndarray:
                     held, size = [], 0
         yield part()
 
-    rows = (documents.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= least).select("token").toArrow())
-    return np.sort(rows["token"].to_numpy().astype(np.uint64))
+    counts = (documents.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+              .where(F.col("n") >= LEAST_FREQUENT).checkpoint())
+    # The number of tokens for each power of two tells from which count on they are few enough.
+    least, total = LEAST_FREQUENT, 0
+    for power, tokens in sorted(counts.groupBy(F.floor(F.log2("n")).alias("power")).count().collect(), reverse=True):
+        total += tokens
+        if total > FREQUENT_TOKENS:
+            least = 2 ** (power + 1)
+            break
+    return np.sort(counts.where(F.col("n") >= least).select("token").toArrow()["token"].to_numpy().astype(np.uint64))
 
 
 def signatures(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int]:
@@ -142,8 +145,12 @@ def candidate_groups(indexed: DataFrame, sets: DataFrame) -> DataFrame:
               .where("least <> most").select("signature", "set").checkpoint())
     met = shared.where("signature % 2 <> 0").groupBy("set").agg(F.count_distinct("signature").alias("met"))
     sizes = sets.join(met, "set", "left").select("set", "size", F.greatest(F.lit(0), F.col("singles") - F.coalesce("met", F.lit(0))).alias("lone"))
-    gathered = shared.join(sizes, "set").withColumn("hub", F.min(F.struct("lone", "set")).over(together))
-    return (gathered.where(f"100 * (size - lone) >= {PERCENT} * (size + hub.lone)")
+    # Similar sets differ in size by less than a third, so they lie in the same size class or in neighbouring ones.
+    home = F.floor(F.log(F.col("size").cast("double")) / float(np.log(100 / PERCENT)) + 1e-9)
+    alike = Window.partitionBy("signature", "class")
+    gathered = (shared.join(sizes, "set").withColumn("class", F.explode(F.array(home, home + 1)))
+                .withColumn("hub", F.min(F.struct("lone", "set")).over(alike)).withColumn("last", F.max("set").over(alike)).withColumn("first", F.min("set").over(alike)))
+    return (gathered.where("first <> last").where(f"100 * (size - lone) >= {PERCENT} * (size + hub.lone)")
             .select(F.col("hub.set").alias("hub"), "set").distinct())
 
 
@@ -155,8 +162,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     A null doc_id counts last: its component is null only without another id.
     """
     texts = documents.select("doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    frequent = frequent_tokens(texts, total)
+    frequent = frequent_tokens(texts)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()

@@ -140,9 +140,9 @@ def fit_toxicity_chain(documents: DataFrame, labels: DataFrame, categories: dict
 
     # The sample is bounded by max_documents, so it can go to every executor.
     rows = (documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "labels", "text")
-            .mapInArrow(read, "doc_id long, labels array<float>, features binary").collect())
-    rows.sort(key=lambda r: (r.doc_id, bytes(r.features)))
-    return ClassifierChain([np.frombuffer(r.features, np.uint64) for r in rows], np.array([r.labels for r in rows]).reshape(len(rows), len(categories)), list(categories))
+            .mapInArrow(read, "doc_id long, labels array<float>, features binary").toArrow()).sort_by([("doc_id", "ascending"), ("features", "ascending")])
+    sets = [np.frombuffer(x.as_py(), np.uint64) for x in rows["features"]]
+    return ClassifierChain(sets, np.array(rows["labels"].to_pylist(), np.float32).reshape(len(sets), len(categories)), list(categories))
 
 
 def judge_toxicity(documents: DataFrame, chain: ClassifierChain) -> DataFrame:
