@@ -38,15 +38,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Strings of 200 bytes that occur elsewhere are cut out; documents of which nothing is left go."""
+    """Strings of 200 bytes that occur elsewhere are cut out; documents of which nothing is left go.
+
+    A character that a cut divides becomes a replacement character.
+    """
     work_dir(spark)
-    cut = suffix_dedup.remove_repeats(docs)
-    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.try_validate_utf8(F.col("kept").cast("string")))
-    return cut.withColumn("text", text)
+    cut = suffix_dedup.remove_repeats(docs).where("size(removed) = 0 OR octet_length(kept) > 0")
+    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.make_valid_utf8(F.col("kept").cast("string")))
+    return cut.withColumn("text", text).select(docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold a benchmark item go."""
+    """Documents that hold a benchmark item go; those without a doc_id can't be named and stay."""
     leaks = decontamination.leaked_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 

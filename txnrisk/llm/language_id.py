@@ -16,73 +16,106 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.llm.text_bytes import member_of, mix
+
 WORD = re.compile(r"[^\W\d_]+")
 GRAM_SIZES = (5, 4, 3, 2, 1)
-MEMORY = 200_000
+MEMORY = 500_000
+
+
+FACTORS = np.random.default_rng(19).integers(0, 2**63, max(GRAM_SIZES) + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def grams(word: str, size: int) -> list[str]:
-    padded = f"<{word}>" if size > 1 else word
-    return [padded[i : i + size] for i in range(len(padded) - size + 1)]
+def grams(words: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each character n-gram of the words, and the word it is from; from two characters on, ends count as characters."""
+    text = "".join(words) if size == 1 else "".join(f"<{w}>" for w in words)
+    chars = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    word = np.repeat(np.arange(len(words)), [len(w) + 2 * (size > 1) for w in words])
+    count = max(0, len(chars) - size + 1)
+    codes = mix(sum((chars[i : i + count] * FACTORS[i] for i in range(size)), np.zeros(count, np.uint64)))
+    whole = word[:count] == word[size - 1 :]
+    return codes[whole], word[:count][whole]
 
 
 class LanguageModel:
-    """Log frequencies per language of words and of character n-grams."""
+    """Log frequencies per language of words and of character n-grams, each row with mean 0."""
 
     def __init__(self, labelled: Iterator[tuple[str, str]], min_count: int = 3) -> None:
         counts: dict[str, Counter] = {}
         for text, lang in labelled:
             counts.setdefault(lang, Counter()).update(WORD.findall(text.lower()))
         self.langs = sorted(counts)
-        self.tables: dict[int, tuple[dict[str, int], np.ndarray]] = {0: self._table([counts[x] for x in self.langs], min_count)}
+        known = sorted({w for own in counts.values() for w in own})
+        seen = np.array([[counts[lang][w] for lang in self.langs] for w in known], np.float64).reshape(len(known), len(self.langs))
+        often = seen.sum(axis=1) >= min_count
+        self.words = {w: i for i, w in enumerate(w for w, kept in zip(known, often, strict=True) if kept)}
+        self.word_rows = self._logs(seen[often])
+        self.tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for size in GRAM_SIZES:
-            by_lang = []
-            for lang in self.langs:
-                own: Counter = Counter()
-                for word, n in counts[lang].items():
-                    for gram in grams(word, size):
-                        own[gram] += n
-                by_lang.append(own)
-            self.tables[size] = self._table(by_lang, min_count)
+            codes, word = grams(known, size)
+            names, at = np.unique(codes, return_inverse=True)
+            sums = np.column_stack([np.bincount(at, seen[word, k], len(names)) for k in range(len(self.langs))]) if self.langs else np.zeros((0, 0))
+            often = sums.sum(axis=1) >= min_count
+            self.tables[size] = names[often], self._logs(sums[often])
 
     @staticmethod
-    def _table(counts: list[Counter], min_count: int) -> tuple[dict[str, int], np.ndarray]:
-        """The known strings' rows in a matrix of log frequencies, of which each row has mean 0."""
-        totals: Counter = Counter()
-        for own in counts:
-            totals.update(own)
-        known = [x for x, n in totals.items() if n >= min_count]
-        sums = np.array([[sum(own.values()) + 0.5 * len(known) + 1] for own in counts]).reshape(-1, 1)
-        logs = np.log((np.array([[own[x] + 0.5 for x in known] for own in counts]).reshape(len(counts), -1)) / sums) if counts else np.zeros((0, 0))
-        rows = logs.T - logs.T.mean(axis=1, keepdims=True) if known else np.zeros((0, len(counts)))
-        return {x: i for i, x in enumerate(known)}, rows.astype(np.float32)
-
-    def word_score(self, word: str) -> np.ndarray:
-        index, rows = self.tables[0]
-        if word in index:
-            return rows[index[word]]
+    def _logs(counts: np.ndarray) -> np.ndarray:
+        logs = np.log((counts + 0.5) / (counts.sum(axis=0) + 0.5 * len(counts) + 1))
+        return (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32) if counts.size else counts.astype(np.float32)
+
+    def score_words(self, words: list[str]) -> np.ndarray:
+        """One row of scores for each word: its own if known, else the mean of its longest known n-grams."""
+        out = np.zeros((len(words), len(self.langs)), np.float32)
+        places = [self.words.get(w, -1) for w in words]
+        known = np.array(places) >= 0
+        out[known] = self.word_rows[np.array(places)[known]]
+        left = np.flatnonzero(~known)
         for size in GRAM_SIZES:
-            index, rows = self.tables[size]
-            found = [index[g] for g in grams(word, size) if g in index]
-            if found:
-                return rows[found].mean(axis=0)
-        return np.zeros(len(self.langs), np.float32)
-
-    def predict(self, text: str | None, memory: dict[str, np.ndarray]) -> tuple[str, float]:
-        """Most likely language and its share of the probability, ``und`` and 0 without letters."""
-        found = Counter(WORD.findall((text or "").lower()))
-        if not found or not self.langs:
-            return "und", 0.0
-        if len(memory) > MEMORY:
-            memory.clear()
-        for word in found.keys() - memory.keys():
-            memory[word] = self.word_score(word)
-        total = np.array(list(found.values()), np.float64) @ np.array([memory[w] for w in found])
-        odds = np.exp(total - total.max())
-        return self.langs[int(odds.argmax())], float(odds.max() / odds.sum())
-
-
-def fit_language_model(labelled: DataFrame, max_documents: int = 4000) -> LanguageModel:
+            if not len(left):
+                break
+            names, rows = self.tables[size]
+            codes, word = grams([words[i] for i in left], size)
+            hit = member_of(codes, names)
+            row, word = rows[np.searchsorted(names, codes[hit])], word[hit]
+            found = np.bincount(word, minlength=len(left))
+            for k in range(len(self.langs)):
+                out[left, k] = np.bincount(word, row[:, k], len(left)) / np.maximum(found, 1)
+            left = left[found == 0]
+        return out
+
+    def predict_all(self, texts: list[str | None], memory: "WordMemory") -> list[tuple[str, float]]:
+        """Most likely language and its share of the probability for each text, ``und`` and 0 without letters."""
+        found = [WORD.findall((text or "").lower()) for text in texts]
+        memory.learn(self, {w for own in found for w in own})
+        out = []
+        for own in found:
+            if not own or not self.langs:
+                out.append(("und", 0.0))
+                continue
+            total = memory.rows[[memory.place[w] for w in own]].sum(axis=0, dtype=np.float64)
+            odds = np.exp(total - total.max())
+            out.append((self.langs[int(odds.argmax())], float(odds.max() / odds.sum())))
+        return out
+
+
+class WordMemory:
+    """Scores of the words that a task has met."""
+
+    def __init__(self) -> None:
+        self.place: dict[str, int] = {}
+        self.rows = np.zeros((0, 0), np.float32)
+
+    def learn(self, model: LanguageModel, words: set[str]) -> None:
+        if len(self.place) > MEMORY:
+            self.place = {}
+        new = sorted(words - self.place.keys())
+        if new:
+            scores = model.score_words(new)
+            self.rows = np.vstack([self.rows, scores]) if self.place else scores
+            self.place.update(zip(new, range(len(self.rows) - len(new), len(self.rows)), strict=True))
+
+
+def fit_language_model(labelled: DataFrame, max_documents: int = 2000) -> LanguageModel:
     """Learn from text and lang, at most ``max_documents`` whole documents of each language.
 
     They are drawn by a hash of the text, so equal input gives the same model.
@@ -103,9 +136,10 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     language first in alphabetical order wins.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory: dict[str, np.ndarray] = {}
+        memory = WordMemory()
         for batch in batches:
-            found = [model.predict(text.as_py(), memory) for text in batch.column(1)]
+            texts = batch.column(1)
+            found = [x for start in range(0, len(texts), 500) for x in model.predict_all(texts.slice(start, 500).to_pylist(), memory)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
                 names=["doc_id", "lang_pred", "score"])

@@ -92,7 +92,7 @@ def with_next(documents: DataFrame) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select("doc_id", "text", F.coalesce("doc_id", F.lit(-(2**63))).alias("place")).withColumn("position", F.col("place").cast("double"))
     cuts = rows.agg(F.percentile_approx("position", [i / parts for i in range(1, parts)] or [0.5], 10 * parts)).first()[0] or []
-    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    splits = [-float("inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     rows = Bucketizer(splits=splits, inputCol="position", outputCol="bucket").transform(rows).withColumn("bucket", F.col("bucket").cast("int"))
     heads = sorted(rows.groupBy("bucket").agg(F.max("place")).collect())  # one row for each partition
     # The first document of a partition also ends the one above it.
