@@ -9,9 +9,11 @@ classifier) plus the feature state and the input field contract.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,9 +57,10 @@ class ModelBundle:
     """Preprocessing plus classifier as one PipelineModel, with its feature
     state and the field contract of the inputs it uses."""
 
-    def __init__(self, model: PipelineModel, state: FeatureState):
+    def __init__(self, model: PipelineModel, state: FeatureState, version: str = ""):
         self.model = model
         self.state = state
+        self.version = version  # new with every save
 
     @property
     def input_columns(self) -> list[str]:
@@ -85,14 +88,23 @@ class ModelBundle:
         """Write the bundle under ``path``, replacing an earlier one."""
         spark = SparkSession.getActiveSession()
         self.model.write().overwrite().save(f"{path}/model")
-        meta = json.dumps({"state": json.loads(self.state.to_json()), "fields": self.field_contract()})
+        self.version = uuid.uuid4().hex
+        meta = json.dumps({"version": self.version, "state": json.loads(self.state.to_json()), "fields": self.field_contract()})
         spark.createDataFrame([(meta,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether a whole bundle was saved under ``path``; its description is written last."""
+        try:
+            return not spark.read.text(f"{path}/meta").isEmpty()
+        except AnalysisException:
+            return False
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ModelBundle":
         model = PipelineModel.load(f"{path}/model")
         meta = json.loads("".join(r["value"] for r in spark.read.text(f"{path}/meta").collect()))
-        return cls(model, FeatureState.from_json(json.dumps(meta["state"])))
+        return cls(model, FeatureState.from_json(json.dumps(meta["state"])), meta.get("version", ""))
 
     def score(self, df: DataFrame, key: str = KEY, keep: list[str] | None = None) -> DataFrame:
         """(keep..., key, fraud_probability, prediction) for raw joined rows.

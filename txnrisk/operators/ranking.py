@@ -5,7 +5,7 @@ group, how much weight lies at or below it.  A window partitioned by the group
 would put a whole group (a whole column, a whole model) into one task.  Here
 the value table is range-partitioned on (group, value) instead, so one group
 spreads over many balanced partitions; each partition's per-group totals (a
-table of at most partitions x groups rows) give the offsets, and a pass over
+table of at most partitions + groups rows, as groups lie side by side) give the offsets, and a pass over
 each sorted partition adds the running sums.
 """
 
@@ -17,10 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Upper bound on (partition, group) offset rows gathered on the driver; at
-# 1,000 partitions this allows 2,000 groups.
-MAX_OFFSET_ROWS = 2_000_000
-
 
 def cumulative_sums(df: DataFrame, group_col: str | list[str], order_col: str, weight_cols: list[str],
                     num_partitions: int | None = None, descending: bool = False) -> DataFrame:
@@ -47,9 +43,6 @@ def cumulative_sums(df: DataFrame, group_col: str | list[str], order_col: str, w
 
     totals = (ranged.groupBy(F.spark_partition_id().alias("__pid"), group_col)
               .agg(*[F.sum(w).alias(w) for w in weight_cols]))
-    n_tot = totals.count()
-    if n_tot > MAX_OFFSET_ROWS:
-        raise ValueError(f"{n_tot} partition offsets exceed {MAX_OFFSET_ROWS}; use fewer groups or partitions")
     offsets: dict[tuple, list[float]] = {}
     running: dict[object, list[float]] = {}
     for row in sorted(totals.collect(), key=lambda r: r["__pid"]):

@@ -230,9 +230,13 @@ def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_bundle(spark: SparkSession, data_dir: str) -> ModelBundle:
-    """The saved boosted-tree bundle for this data folder, trained on first use
-    and loaded once per session."""
+    """The saved boosted-tree bundle for this data folder, loaded once per session.
+
+    Only where none has been saved yet is one trained; :func:`train_fraud_model`
+    in a new session replaces it."""
     def build():
-        train_fraud_model(spark, data_dir)
-        return ModelBundle.load(spark, bundle_path(spark, data_dir))
+        path = bundle_path(spark, data_dir)
+        if not ModelBundle.exists(spark, path):
+            train_fraud_model(spark, data_dir)
+        return ModelBundle.load(spark, path)
     return _memo(spark, data_dir, "bundle", build)

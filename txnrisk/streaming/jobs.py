@@ -80,10 +80,13 @@ def scored_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the request table as a stream and return every scored row so far."""
+    """Score the request table as a stream and return every scored row so far.
+
+    Each saved bundle has its own stream folder, so a new model scores all
+    requests anew instead of adding to an earlier model's rows."""
     from txnrisk.plans.training import fraud_bundle
     bundle = fraud_bundle(spark, data_dir)
-    folder = stream_folder(spark, data_dir, "score_requests")
+    folder = stream_folder(spark, data_dir, f"score_requests {bundle.version}")
     _run(score_requests_stream(spark, bundle, tables.table_path(data_dir, "score_requests"), folder))
     return scored_requests(spark, folder)
 
