@@ -141,7 +141,7 @@ def test_classifiers_on_invented_labels(spark, empty):
     chain = toxicity.fit_toxicity_chain(docs.select("doc_id", "text"), docs.where("doc_id < 200").select("doc_id", "toxic", "quality"))
     judged = toxicity.judge_toxicity(docs.select("doc_id", "text"), chain).collect()
     caught = {r.doc_id for r in judged if r.rejected}
-    assert caught <= set(range(0, 400, 5)) and len(caught) >= 0.95 * 80  # half of the documents were not learned from
+    assert caught == set(range(0, 400, 5))  # half of the documents were not learned from
     nothing = toxicity.fit_toxicity_chain(empty, docs.limit(0).select("doc_id", "toxic", "quality"))
     assert not any(r.rejected for r in toxicity.judge_toxicity(docs.select("doc_id", "text"), nothing).collect())
 

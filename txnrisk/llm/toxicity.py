@@ -20,6 +20,8 @@ from txnrisk.llm.text_bytes import LOWER, NO_WORD, SpanHasher, member_of, slices
 STEM_BYTES = (4, 5, 6)
 FOLDS = 3
 MAX_FEATURES = 1500
+# A feature unrelated to toxicity has a likelihood ratio (G) above this in one of a thousand cases.
+CHANCE = 10.83
 # From the narrow to the broad: each category is a condition on the label columns.
 CATEGORIES = {"toxic_junk": "toxic = 1 AND quality = 0", "toxic_prose": "toxic = 1 AND quality = 1", "toxic": "toxic = 1"}
 
@@ -88,7 +90,7 @@ class ClassifierChain:
 
     @staticmethod
     def _choose(sets: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-        """The features that tell most about the last category, by their information gain."""
+        """The features that tell most about the last category, by their information gain, without those that may do so by chance."""
         names, at = np.unique(np.concatenate(sets), return_inverse=True)
         weight = np.repeat(toxic, [len(s) for s in sets])
         yes, every = np.bincount(at, weight, len(names)), np.bincount(at, minlength=len(names))
@@ -99,7 +101,8 @@ class ClassifierChain:
             return -p * np.log(p) - (1 - p) * np.log(1 - p)
 
         gain = entropy(share) - every / n * entropy(yes / every) - (1 - every / n) * entropy((toxic.sum() - yes) / np.maximum(n - every, 1))
-        return np.sort(names[np.argsort(-gain, kind="stable")[:MAX_FEATURES]])
+        best = np.argsort(-gain, kind="stable")[:MAX_FEATURES]
+        return np.sort(names[best[2 * n * gain[best] > CHANCE]])
 
     @staticmethod
     def _apply(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
