@@ -44,6 +44,15 @@ def decimal_text(text: Column) -> Column:
     return text.rlike(DECIMAL_TEXT)
 
 
+def whole_number(text: Column) -> Column:
+    """True when decimal-number text has a whole value, however many decimals it is written with."""
+    digits = F.regexp_replace(text, r"[eE].*|[^0-9]", "")
+    zeros = F.length(F.regexp_extract(digits, "0*$", 0))
+    decimals = F.length(F.regexp_extract(text, r"\.([0-9]*)", 1))
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)", 1).try_cast("double"), F.lit(0.0))
+    return (zeros == F.length(digits)) | (decimals - exponent <= zeros)
+
+
 def text_to_long(text: Column) -> Column:
     """Decimal-number text as a long when its value is whole and fits 64 bits, else NULL.
 
@@ -51,7 +60,7 @@ def text_to_long(text: Column) -> Column:
     64-bit range give NULL.
     """
     dec = F.trim(text).try_cast("decimal(38,18)")
-    ok = decimal_text(text) & (dec == F.floor(dec)) & dec.between(LONG_MIN, LONG_MAX)
+    ok = decimal_text(text) & whole_number(text) & dec.between(LONG_MIN, LONG_MAX)
     return F.when(ok, dec.cast("bigint"))
 
 
