@@ -1,5 +1,6 @@
 """The text operators against brute-force versions, exact round trips and held-out accuracy, on small made-up texts."""
 
+import math
 import os
 import random
 import re
@@ -145,8 +146,7 @@ def test_classifiers_on_invented_labels(spark, empty):
     nothing = toxicity.fit_toxicity_chain(empty, docs.limit(0).select("doc_id", "toxic", "quality"))
     assert not any(r.rejected for r in toxicity.judge_toxicity(docs.select("doc_id", "text"), nothing).collect())
 
-    counts = cross_entropy.count_strings(docs.selectExpr("text", "lang = 'aa' AS wanted"))
-    scores = {r.doc_id: r.score for r in cross_entropy.score_documents(docs, counts).collect()}
+    scores = {r.doc_id: r.score for r in cross_entropy.score_documents(docs.withColumn("wanted", F.expr("lang = 'aa'"))).collect()}
     assert min(scores[i] for i in range(0, 400, 2)) > max(scores[i] for i in range(1, 400, 2))
 
 
@@ -158,3 +158,27 @@ def test_url_rules_and_model(spark):
     assert all((got[i].verdict == "block") == (i % 4 == 0) for i in range(200))
     assert [(got[200 + i].host, got[200 + i].path, got[200 + i].rule) for i in range(6)] == [
         ("a.net", "/x", "net/"), ("b.example.net", "/en/1", "example.net/en/"), ("", "", None), ("", "", None), ("net", "", None), ("x.org", "/fr/", "org/fr/")]
+
+
+def test_cross_entropy_equals_plain_counts(spark, texts):
+    rows = [(i, t[1], None if i % 7 == 0 else i % 3 == 0) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, wanted boolean").repartition(5)
+    split = {i: re.findall(r"[a-z0-9\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for i, t, _ in rows}
+    marked = {i: bool(w) for i, _, w in rows}
+    models = []
+    for used in ([i for i in split if marked[i]], list(split)):
+        single = Counter(w for i in used for w in split[i])
+        single[None] = sum(bool(split[i]) for i in used)
+        models.append((single, Counter(p for i in used for p in zip([None, *split[i]], split[i]))))
+    size = len({w for s in split.values() for w in s}) + 2
+    got = {r.doc_id: r for r in cross_entropy.score_documents(docs).collect()}
+    assert set(got) == set(split)
+    for i, own in split.items():
+        total, pairs = 0.0, Counter(zip([None, *own], own))
+        for (before, word), n in pairs.items():
+            for sign, (single, double), out in ((1, models[0], n * marked[i]), (-1, models[1], n)):
+                prior = (single[word] + 1) / (sum(single.values()) - single[None] + size)
+                total += sign * n * math.log((double[before, word] - out + 4 * prior) / (single[before] - out + 4))
+        assert got[i].n_tokens == len(own)
+        assert got[i].score == pytest.approx(total / max(1, len(own)), abs=1e-9)
+    assert cross_entropy.score_documents(docs.limit(0)).count() == 0

@@ -1,8 +1,10 @@
 """Score documents by how much better a model of wanted text predicts them than a model of all text.
 
-Both models are interpolated n-gram models over the same vocabulary, the 256
-byte values, with the same orders and smoothing.  A document's score is the
-mean over its bytes of the difference between the two losses.
+Both models are word-pair models over one vocabulary, with the same smoothing.
+A document's score is the mean over its words of the difference between the two
+losses.  The pair counts grow with the documents, so they stay a distributed
+table, which the documents' own pairs are joined to.  Only the vocabulary, of
+fixed size, goes to every task; rarer words count as one unknown word.
 """
 
 from __future__ import annotations
@@ -11,89 +13,140 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.text_bytes import LOWER, slices
+from txnrisk.llm.text_bytes import LOWER, NO_WORD, SpanHasher, member_of, slices, words
 
-ORDERS = 5
-# Byte strings share this many counters for each order, which bounds the size of both models.
-COUNTERS = 1 << 20
+# Number of words with their own counts; two word numbers fit into 32 bits.
+VOCABULARY = (1 << 16) - 2
+# Word numbers of a document's start and of all words outside the vocabulary.
+START, UNKNOWN = 0, 1
+# In the table of word counts, the keys of the number of documents with words and of the number of all words.
+DOCUMENTS, TOTAL = 0, 1
 SMOOTHING = 4.0
+COUNT_BYTES = 4 << 20
 
 
-def counters(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-    """For 1 to ORDERS bytes, the counter of the string that ends at each byte; strings don't reach into other texts."""
-    code = np.zeros(len(data), np.uint64)
-    room = np.arange(len(data), dtype=np.int32) - np.repeat(offsets[:-1], np.diff(offsets)).astype(np.int32)
-    for back in range(ORDERS):
-        earlier = np.zeros(len(data), np.uint64)
-        earlier[back:] = data[: len(data) - back]
-        earlier[room < back] = 0
-        code = code + ((earlier + np.uint64(1)) << np.uint64(9 * back))
-        yield ((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+def hashed_words(texts: pa.Array, limit: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The first row of each run of texts, the hashes of the run's lower-cased words and each text's first word."""
+    hasher = SpanHasher()
+    for first, data, offsets in slices(texts, limit):
+        data = LOWER[data]
+        hasher.load(data)
+        starts, ends, bounds = words(data, offsets, NO_WORD)
+        yield first, hasher.spans(starts, ends), bounds
 
 
-def count_strings(documents: DataFrame) -> np.ndarray:
-    """Counts by order and counter of wanted and all documents, from the columns text and wanted.
+def flags(column: pa.Array) -> np.ndarray:
+    return np.array(column.fill_null(False).to_pylist(), bool)
 
-    Every task sums up what it reads, so the shuffle holds one row for each
-    counter and task, and the driver gets one row for each counter in use.
-    """
+
+def count_words(documents: DataFrame) -> DataFrame:
+    """word, wanted, every: how often each hashed word occurs in wanted and in all documents, with the two totals."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, ORDERS, COUNTERS), np.int64)
         for batch in batches:
-            wanted = np.array(batch.column(1).fill_null(False).to_pylist(), bool)
-            for first, data, offsets in slices(batch.column(0), 4 << 20):
-                good = np.repeat(wanted[first : first + len(offsets) - 1], np.diff(offsets))
-                for order, at in enumerate(counters(LOWER[data], offsets)):
-                    sums[1, order] += np.bincount(at, minlength=COUNTERS)
-                    if good.any():
-                        sums[0, order] += np.bincount(at[good], minlength=COUNTERS)
-        used = np.flatnonzero(sums[1])
-        for start in range(0, len(used), 100_000):
-            part = used[start : start + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(sums[0].ravel()[part]), pa.array(sums[1].ravel()[part])], names=["place", "wanted", "every"])
-
-    totals = (documents.select("text", "wanted").mapInArrow(run, "place long, wanted long, every long")
-              .groupBy("place").agg(F.sum("wanted").alias("wanted"), F.sum("every").alias("every")))
-    out = np.zeros((ORDERS * COUNTERS, 2), np.float32)
-    table = totals.toArrow()
-    out[table["place"].to_numpy()] = np.column_stack([table["wanted"].to_numpy(), table["every"].to_numpy()])
-    return out.reshape(ORDERS, COUNTERS, 2)
-
-
-def loss_difference(data: np.ndarray, offsets: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each byte, its loss under the model of all text less that under the model of wanted text."""
-    chance = np.full((len(data), 2), 1 / 256, np.float32)
-    totals = counts[0].sum(axis=0)
-    # The context of a byte is the string that ends at the byte before.
-    past = np.broadcast_to(totals, chance.shape)
-    inner = np.ones(len(data), bool)
-    inner[offsets[:-1][offsets[:-1] < len(data)]] = False
-    for order, at in enumerate(counters(data, offsets)):
-        own = counts[order][at]
-        chance = (own + SMOOTHING * chance) / (np.maximum(past, own) + SMOOTHING)
-        past = np.zeros_like(own)
-        past[1:] = own[:-1]
-        past[~inner] = 0
-    logs = np.log(chance)
-    return logs[:, 0] - logs[:, 1]
-
-
-def score_documents(documents: DataFrame, counts: np.ndarray) -> DataFrame:
-    """doc_id, n_tokens and score for each row: the higher, the more like the wanted text.
-
-    Null and empty texts have 0 tokens and score 0.
+            wanted = flags(batch.column(1))
+            for first, keys, bounds in hashed_words(batch.column(0), COUNT_BYTES):
+                sizes, good = np.diff(bounds), wanted[first : first + len(bounds) - 1]
+                names, at = np.unique(keys, return_inverse=True)
+                every = np.bincount(at, minlength=len(names))
+                chosen = np.bincount(at[np.repeat(good, sizes)], minlength=len(names))
+                names = np.concatenate([np.array([DOCUMENTS, TOTAL], np.uint64), names]).view(np.int64)
+                every = np.concatenate([[(sizes > 0).sum(), sizes.sum()], every])
+                chosen = np.concatenate([[(sizes[good] > 0).sum(), sizes[good].sum()], chosen])
+                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(chosen), pa.array(every)], names=["word", "wanted", "every"])
+
+    return (documents.select("text", "wanted").mapInArrow(run, "word long, wanted long, every long")
+            .groupBy("word").agg(F.sum("wanted").alias("wanted"), F.sum("every").alias("every")))
+
+
+def choose_vocabulary(counts: DataFrame) -> tuple[np.ndarray, pa.Table]:
+    """Sorted hashes of the VOCABULARY most frequent words, and by word number the counts and chances in both models."""
+    top = counts.orderBy(F.col("word").isin(DOCUMENTS, TOTAL).desc(), F.desc("every"), "word").limit(VOCABULARY + 2).toArrow()
+    keys = top["word"].to_numpy().view(np.uint64)
+    both = np.column_stack([top["wanted"].to_numpy(), top["every"].to_numpy()]).astype(np.float64)
+    by = np.argsort(keys)
+    keys, both = keys[by], both[by]
+    if not len(keys):
+        return keys, pa.table({"id": pa.array([], pa.int32()), **{c: pa.array([], pa.float64()) for c in ("wanted", "every", "wanted_chance", "every_chance")}})
+    # The two totals have the smallest keys, so they come first, in the places of the start and the unknown word.
+    total = both[TOTAL].copy()
+    both[UNKNOWN] = total - both[2:].sum(axis=0)
+    chance = (both + 1) / (total + len(both))
+    return keys[2:], pa.table({"id": np.arange(len(both), dtype=np.int32), "wanted": both[:, 0], "every": both[:, 1],
+                               "wanted_chance": chance[:, 0], "every_chance": chance[:, 1]})
+
+
+def word_pairs(keys: np.ndarray, bounds: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """For each word its number in the lower 16 bits, above it that of the word before."""
+    ids = np.where(member_of(keys, vocabulary), np.searchsorted(vocabulary, keys) + 2, UNKNOWN).astype(np.uint32)
+    before = np.zeros_like(ids)
+    before[1:] = ids[:-1]
+    before[bounds[:-1][np.diff(bounds) > 0]] = START
+    return (before << np.uint32(16)) | ids
+
+
+def count_pairs(documents: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """pair, wanted, every: how often each pair of words occurs in wanted and in all documents."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted = flags(batch.column(1))
+            for first, keys, bounds in hashed_words(batch.column(0), COUNT_BYTES):
+                pairs, at = np.unique(word_pairs(keys, bounds, vocabulary), return_inverse=True)
+                good = np.repeat(wanted[first : first + len(bounds) - 1], np.diff(bounds))
+                yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int32)), pa.array(np.bincount(at[good], minlength=len(pairs))),
+                                                  pa.array(np.bincount(at, minlength=len(pairs)))], names=["pair", "wanted", "every"])
+
+    return (documents.select("text", "wanted").mapInArrow(run, "pair int, wanted long, every long")
+            .groupBy("pair").agg(F.sum("wanted").alias("wanted"), F.sum("every").alias("every")))
+
+
+def document_pairs(documents: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """doc_id, chosen, pair, n: how often each pair occurs in each document, whose flag wanted is in chosen.
+
+    A document without words has one row with n = 0, whose pair only spreads such rows over the tasks.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
-            for _, data, offsets in slices(batch.column(1)):
-                apart = loss_difference(LOWER[data], offsets, counts) if len(data) else np.zeros(0)
-                size = np.diff(offsets)
-                sizes.append(size)
-                scores.append(np.diff(np.concatenate([[0.0], np.cumsum(apart, dtype=np.float64)])[offsets]) / np.maximum(size, 1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(scores))], names=["doc_id", "n_tokens", "score"])
-
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, score double")
+            chosen = pa.array(flags(batch.column(2)))
+            for first, keys, bounds in hashed_words(batch.column(1), 1 << 20):
+                sizes = np.diff(bounds)
+                row = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+                both, n = np.unique((row << np.uint64(32)) | word_pairs(keys, bounds, vocabulary), return_counts=True)
+                empty = np.flatnonzero(sizes == 0)
+                at = pa.array(np.concatenate([(both >> np.uint64(32)).astype(np.int64), empty]) + first)
+                pairs = np.concatenate([both.astype(np.uint32), (empty * 2654435761).astype(np.uint32)]).view(np.int32)
+                n = np.concatenate([n, np.zeros(len(empty), np.int64)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(at), chosen.take(at), pa.array(pairs), pa.array(n)],
+                                                 names=["doc_id", "chosen", "pair", "n"])
+
+    return documents.select("doc_id", "text", "wanted").mapInArrow(run, "doc_id long, chosen boolean, pair int, n int")
+
+
+def score_documents(documents: DataFrame) -> DataFrame:
+    """doc_id, n_tokens and score for each doc_id: the higher, the more like the wanted documents.
+
+    Takes the columns doc_id, text and wanted; a null in wanted counts as false.
+    A document's own pairs are left out of the counts that judge it, so being
+    marked as wanted doesn't raise its score.  Null texts and texts without words
+    have 0 tokens and score 0.  Rows with the same doc_id, or none, are scored as
+    one document.
+    """
+    vocabulary, table = choose_vocabulary(count_words(documents))
+    numbers = documents.sparkSession.createDataFrame(table, "id int, wanted double, every double, wanted_chance double, every_chance double")
+    before = numbers.select(F.col("id").alias("before"), F.col("wanted").alias("wanted_before"), F.col("every").alias("every_before"))
+    word = numbers.select(F.col("id").alias("word"), "wanted_chance", "every_chance")
+    # At most VOCABULARY + 2 rows each.
+    pairs = (count_pairs(documents, vocabulary)
+             .withColumns({"before": F.shiftrightunsigned("pair", 16), "word": F.col("pair").bitwiseAND(0xFFFF)})
+             .join(F.broadcast(before), "before").join(F.broadcast(word), "word").drop("before", "word"))
+
+    def chance(model: str, own: Column) -> Column:
+        return (F.col(model) - own + SMOOTHING * F.col(f"{model}_chance")) / (F.col(f"{model}_before") - own + SMOOTHING)
+
+    n = F.col("n")
+    apart = F.log(chance("wanted", F.when(F.col("chosen"), n).otherwise(0))) - F.log(chance("every", n))
+    return (document_pairs(documents, vocabulary).join(pairs, "pair", "left")
+            .groupBy("doc_id").agg(F.sum("n").alias("n_tokens"), F.sum(n * apart).alias("sum"))
+            .select("doc_id", "n_tokens", F.coalesce(F.col("sum") / F.greatest("n_tokens", F.lit(1)), F.lit(0.0)).alias("score")))

@@ -80,7 +80,7 @@ def score_text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-entropy difference of every document between a model of well-rated documents and one of all."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     rated = _table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct().withColumn("wanted", F.lit(True))
-    return cross_entropy.score_documents(documents, cross_entropy.count_strings(documents.join(rated, "doc_id", "left")))
+    return cross_entropy.score_documents(documents.join(rated, "doc_id", "left"))
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
