@@ -2,24 +2,29 @@
 
 Both models are word-pair models over one vocabulary, with the same smoothing.
 A document's score is the mean over its words of the difference between the two
-losses.  The pair counts grow with the documents, so they stay a distributed
-table, which the documents' own pairs are joined to.  Only the vocabulary, of
-fixed size, goes to every task; rarer words count as one unknown word.
+losses.  The pair counts grow with the documents, so they stay distributed: the
+pairs of each document are shuffled once, and each pair is counted where its
+rows meet.  Pairs of two FREQUENT words would be hot keys there.  As their number
+is bounded, they are counted beforehand and every task scores them in place.
+Words outside the vocabulary, which has a fixed size, count as one unknown word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.text_bytes import LOWER, NO_WORD, SpanHasher, member_of, slices, words
 
 # Number of words with their own counts; two word numbers fit into 32 bits.
 VOCABULARY = (1 << 16) - 2
+# Word numbers follow frequency; pairs of two numbers below this are counted in one table.
+FREQUENT = 1 << 10
 # Word numbers of a document's start and of all words outside the vocabulary.
 START, UNKNOWN = 0, 1
 # In the table of word counts, the keys of the number of documents with words and of the number of all words.
@@ -61,92 +66,127 @@ def count_words(documents: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("wanted").alias("wanted"), F.sum("every").alias("every")))
 
 
-def choose_vocabulary(counts: DataFrame) -> tuple[np.ndarray, pa.Table]:
-    """Sorted hashes of the VOCABULARY most frequent words, and by word number the counts and chances in both models."""
-    top = counts.orderBy(F.col("word").isin(DOCUMENTS, TOTAL).desc(), F.desc("every"), "word").limit(VOCABULARY + 2).toArrow()
-    keys = top["word"].to_numpy().view(np.uint64)
+@dataclass
+class Vocabulary:
+    """Words as sorted hashes with their numbers; by number, counts and chances in wanted and in all documents."""
+
+    hashes: np.ndarray
+    numbers: np.ndarray
+    counts: np.ndarray
+    chances: np.ndarray
+    frequent: int
+
+    def pairs(self, keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each word its number in the lower 16 bits, above it that of the word before."""
+        ids = np.full(len(keys), UNKNOWN, np.uint32)
+        known = member_of(keys, self.hashes)
+        ids[known] = self.numbers[np.searchsorted(self.hashes, keys[known])]
+        before = np.zeros_like(ids)
+        before[1:] = ids[:-1]
+        before[bounds[:-1][np.diff(bounds) > 0]] = START
+        return (before << np.uint32(16)) | ids
+
+    def frequent_place(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which pairs are of two frequent words, and the places of those in the table of such pairs."""
+        before, word = pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)
+        both = (before < self.frequent) & (word < self.frequent)
+        return both, before[both].astype(np.int64) * self.frequent + word[both]
+
+
+def choose_vocabulary(counts: DataFrame, frequent: int) -> Vocabulary:
+    """The VOCABULARY most frequent words; the rest share the number UNKNOWN."""
+    totals = F.col("word").isin(DOCUMENTS, TOTAL)
+    top = counts.orderBy(totals.desc(), F.when(totals, F.col("word")), F.desc("every"), "word").limit(VOCABULARY + 2).toArrow()
     both = np.column_stack([top["wanted"].to_numpy(), top["every"].to_numpy()]).astype(np.float64)
-    by = np.argsort(keys)
-    keys, both = keys[by], both[by]
-    if not len(keys):
-        return keys, pa.table({"id": pa.array([], pa.int32()), **{c: pa.array([], pa.float64()) for c in ("wanted", "every", "wanted_chance", "every_chance")}})
-    # The two totals have the smallest keys, so they come first, in the places of the start and the unknown word.
-    total = both[TOTAL].copy()
-    both[UNKNOWN] = total - both[2:].sum(axis=0)
-    chance = (both + 1) / (total + len(both))
-    return keys[2:], pa.table({"id": np.arange(len(both), dtype=np.int32), "wanted": both[:, 0], "every": both[:, 1],
-                               "wanted_chance": chance[:, 0], "every_chance": chance[:, 1]})
-
-
-def word_pairs(keys: np.ndarray, bounds: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """For each word its number in the lower 16 bits, above it that of the word before."""
-    ids = np.where(member_of(keys, vocabulary), np.searchsorted(vocabulary, keys) + 2, UNKNOWN).astype(np.uint32)
-    before = np.zeros_like(ids)
-    before[1:] = ids[:-1]
-    before[bounds[:-1][np.diff(bounds) > 0]] = START
-    return (before << np.uint32(16)) | ids
-
-
-def count_pairs(documents: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """pair, wanted, every: how often each pair of words occurs in wanted and in all documents."""
+    hashes = top["word"].to_numpy().view(np.uint64)[2:]
+    # The two totals come first, in the places of the start and the unknown word.
+    total = both[TOTAL].copy() if len(both) else np.zeros(2)
+    both[UNKNOWN : UNKNOWN + 1] = total - both[2:].sum(axis=0)
+    by = np.argsort(hashes)
+    return Vocabulary(hashes[by], (by + 2).astype(np.uint32), both, (both + 1) / (total + max(1, len(both))), frequent)
+
+
+def count_frequent_pairs(documents: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Counts in wanted and in all documents of each pair of two frequent words: a table of frequent * frequent rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, vocabulary.frequent**2), np.int64)
         for batch in batches:
             wanted = flags(batch.column(1))
             for first, keys, bounds in hashed_words(batch.column(0), COUNT_BYTES):
-                pairs, at = np.unique(word_pairs(keys, bounds, vocabulary), return_inverse=True)
-                good = np.repeat(wanted[first : first + len(bounds) - 1], np.diff(bounds))
-                yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int32)), pa.array(np.bincount(at[good], minlength=len(pairs))),
-                                                  pa.array(np.bincount(at, minlength=len(pairs)))], names=["pair", "wanted", "every"])
+                both, at = vocabulary.frequent_place(vocabulary.pairs(keys, bounds))
+                good = np.repeat(wanted[first : first + len(bounds) - 1], np.diff(bounds))[both]
+                np.add.at(sums[0], at[good], 1)
+                np.add.at(sums[1], at, 1)
+        used = np.flatnonzero(sums[1])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[0, used]), pa.array(sums[1, used])], names=["place", "wanted", "every"])
+
+    totals = (documents.select("text", "wanted").mapInArrow(run, "place long, wanted long, every long")
+              .groupBy("place").agg(F.sum("wanted").alias("wanted"), F.sum("every").alias("every"))).toArrow()
+    out = np.zeros((vocabulary.frequent**2, 2))
+    out[totals["place"].to_numpy()] = np.column_stack([totals["wanted"].to_numpy(), totals["every"].to_numpy()])
+    return out
+
 
-    return (documents.select("text", "wanted").mapInArrow(run, "pair int, wanted long, every long")
-            .groupBy("pair").agg(F.sum("wanted").alias("wanted"), F.sum("every").alias("every")))
+def chance(count, before, prior, own):
+    """Smoothed chance of a word after another, without a document's own pairs; takes columns or arrays."""
+    return (count - own + SMOOTHING * prior) / (before - own + SMOOTHING)
 
 
-def document_pairs(documents: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """doc_id, chosen, pair, n: how often each pair occurs in each document, whose flag wanted is in chosen.
+def document_pairs(documents: DataFrame, vocabulary: Vocabulary, frequent: np.ndarray) -> DataFrame:
+    """doc_id, chosen, pair, n, n_tokens, part: how often each rarer pair occurs in each document.
 
-    A document without words has one row with n = 0, whose pair only spreads such rows over the tasks.
+    One more row for each document has n = 0, its number of words and the sum over
+    its frequent pairs.  Its pair only spreads such rows over the tasks.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen = pa.array(flags(batch.column(2)))
+            wanted = flags(batch.column(2))
             for first, keys, bounds in hashed_words(batch.column(1), 1 << 20):
                 sizes = np.diff(bounds)
-                row = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
-                both, n = np.unique((row << np.uint64(32)) | word_pairs(keys, bounds, vocabulary), return_counts=True)
-                empty = np.flatnonzero(sizes == 0)
-                at = pa.array(np.concatenate([(both >> np.uint64(32)).astype(np.int64), empty]) + first)
-                pairs = np.concatenate([both.astype(np.uint32), (empty * 2654435761).astype(np.uint32)]).view(np.int32)
-                n = np.concatenate([n, np.zeros(len(empty), np.int64)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(at), chosen.take(at), pa.array(pairs), pa.array(n)],
-                                                 names=["doc_id", "chosen", "pair", "n"])
-
-    return documents.select("doc_id", "text", "wanted").mapInArrow(run, "doc_id long, chosen boolean, pair int, n int")
-
-
-def score_documents(documents: DataFrame) -> DataFrame:
+                rows = np.arange(len(sizes))
+                found, n = np.unique((np.repeat(rows, sizes).astype(np.uint64) << np.uint64(32)) | vocabulary.pairs(keys, bounds), return_counts=True)
+                row, pairs = (found >> np.uint64(32)).astype(np.int64), found.astype(np.uint32)
+                both, at = vocabulary.frequent_place(pairs)
+                before, word, own = at // vocabulary.frequent, at % vocabulary.frequent, n[both]
+                logs = [np.log(chance(frequent[at, k], vocabulary.counts[before, k], vocabulary.chances[word, k], out))
+                        for k, out in enumerate((own * wanted[first + row[both]], own))]
+                part = np.bincount(row[both], own * (logs[0] - logs[1]), len(sizes))
+                rare = int((~both).sum())
+                place = pa.array(np.concatenate([row[~both], rows]) + first)
+                spread = ((rows + first) * 2654435761).astype(np.uint32)
+                columns = {"doc_id": batch.column(0).take(place), "chosen": pa.array(wanted).take(place),
+                           "pair": np.concatenate([pairs[~both], spread]).view(np.int32),
+                           "n": np.concatenate([n[~both], np.zeros(len(rows), np.int64)]).astype(np.int32),
+                           "n_tokens": np.concatenate([np.zeros(rare, np.int64), sizes]), "part": np.concatenate([np.zeros(rare), part])}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return documents.select("doc_id", "text", "wanted").mapInArrow(run, "doc_id long, chosen boolean, pair int, n int, n_tokens long, part double")
+
+
+def score_documents(documents: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """doc_id, n_tokens and score for each doc_id: the higher, the more like the wanted documents.
 
     Takes the columns doc_id, text and wanted; a null in wanted counts as false.
     A document's own pairs are left out of the counts that judge it, so being
     marked as wanted doesn't raise its score.  Null texts and texts without words
     have 0 tokens and score 0.  Rows with the same doc_id, or none, are scored as
-    one document.
+    one document.  ``frequent`` sets which pairs are counted beforehand and has no
+    effect on the result.
     """
-    vocabulary, table = choose_vocabulary(count_words(documents))
-    numbers = documents.sparkSession.createDataFrame(table, "id int, wanted double, every double, wanted_chance double, every_chance double")
-    before = numbers.select(F.col("id").alias("before"), F.col("wanted").alias("wanted_before"), F.col("every").alias("every_before"))
+    vocabulary = choose_vocabulary(count_words(documents), frequent)
+    rows = document_pairs(documents, vocabulary, count_frequent_pairs(documents, vocabulary))
+    numbers = documents.sparkSession.createDataFrame(pa.table({
+        "id": np.arange(len(vocabulary.counts), dtype=np.int32), "wanted_before": vocabulary.counts[:, 0], "every_before": vocabulary.counts[:, 1],
+        "wanted_chance": vocabulary.chances[:, 0], "every_chance": vocabulary.chances[:, 1]}))
+    before = numbers.select(F.col("id").alias("before"), "wanted_before", "every_before")
     word = numbers.select(F.col("id").alias("word"), "wanted_chance", "every_chance")
-    # At most VOCABULARY + 2 rows each.
-    pairs = (count_pairs(documents, vocabulary)
-             .withColumns({"before": F.shiftrightunsigned("pair", 16), "word": F.col("pair").bitwiseAND(0xFFFF)})
-             .join(F.broadcast(before), "before").join(F.broadcast(word), "word").drop("before", "word"))
-
-    def chance(model: str, own: Column) -> Column:
-        return (F.col(model) - own + SMOOTHING * F.col(f"{model}_chance")) / (F.col(f"{model}_before") - own + SMOOTHING)
-
-    n = F.col("n")
-    apart = F.log(chance("wanted", F.when(F.col("chosen"), n).otherwise(0))) - F.log(chance("every", n))
-    return (document_pairs(documents, vocabulary).join(pairs, "pair", "left")
-            .groupBy("doc_id").agg(F.sum("n").alias("n_tokens"), F.sum(n * apart).alias("sum"))
-            .select("doc_id", "n_tokens", F.coalesce(F.col("sum") / F.greatest("n_tokens", F.lit(1)), F.lit(0.0)).alias("score")))
+    n, own = F.col("n"), F.when(F.col("chosen"), F.col("n")).otherwise(0)
+    same = Window.partitionBy("pair")
+    # The two joined tables have at most VOCABULARY + 2 rows each.
+    counted = (rows.withColumns({"every": F.sum(n).over(same), "wanted": F.sum(own).over(same)})
+               .withColumns({"before": F.shiftrightunsigned("pair", 16), "word": F.col("pair").bitwiseAND(0xFFFF)})
+               .join(F.broadcast(before), "before", "left").join(F.broadcast(word), "word", "left"))
+    logs = [F.log(chance(F.col(m), F.col(f"{m}_before"), F.col(f"{m}_chance"), out)) for m, out in (("wanted", own), ("every", n))]
+    apart = F.when(n > 0, n * (logs[0] - logs[1])).otherwise(F.col("part"))
+    return (counted.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum(apart).alias("sum"))
+            .select("doc_id", "n_tokens", (F.col("sum") / F.greatest("n_tokens", F.lit(1))).alias("score")))
