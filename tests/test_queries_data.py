@@ -26,12 +26,13 @@ CASES = [
     (monitoring.label_served_predictions, monitoring.LABEL_SERVED_PREDICTIONS_SQL),
     (monitoring.served_auc_by_model, monitoring.SERVED_AUC_BY_MODEL_SQL),
     (monitoring.served_weighted_f1_by_model, monitoring.SERVED_WEIGHTED_F1_BY_MODEL_SQL),
+    (profiling.device_fraud_rates, profiling.DEVICE_FRAUD_RATES_SQL),
 ]
 
 
 def _canon(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 9)
+        return "nan" if math.isnan(v) else round(v, 9) + 0.0  # -0.0 equals 0.0 but sorts apart as text
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -86,3 +87,28 @@ def test_request_partition_and_coverage_law(spark, data_root):
     assert v.count() == ids
     cov = requests.record_field_coverage(spark, folder).collect()
     assert len(cov) == 433 and len({r["n_present"] + r["n_default"] for r in cov}) == 1
+
+
+@pytest.mark.parametrize("query,which", [(profiling.join_train_identity, "train"), (training.join_test_identity, "test")])
+def test_joined_rows_equal_a_plain_join(spark, data_root, query, which):
+    folder = f"{data_root}/odd"
+    got = query(spark, folder)
+    keys = got.columns[:-2]
+    plain = duckdb.sql(f"""SELECT t.*, i.* EXCLUDE (TransactionID)
+        FROM (SELECT DISTINCT * FROM '{folder}/txn_{which}.parquet') t
+        LEFT JOIN (SELECT DISTINCT * FROM '{folder}/id_{which}.parquet') i ON t.TransactionID = i.TransactionID""")
+    at = {kind: [i for i, t in enumerate(plain.types) if str(t) == kind] for kind in ("DOUBLE", "VARCHAR")}
+    want = [tuple(_canon(x) for x in (*[row[plain.columns.index(k)] for k in keys],
+                                      *[[row[i] for i in at[kind]] for kind in at])) for row in plain.fetchall()]
+    assert sorted((tuple(_canon(x) for x in row) for row in got.collect()), key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_calibration_matches_reference_sql(spark, data_root, scale):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_root}/{scale}/{t}.parquet')")
+    want = {r[:2]: r[2:] for r in con.execute(monitoring.SERVED_CALIBRATION_BY_MODEL_SQL).fetchall()}
+    got = {r[:2]: r[2:] for r in map(tuple, monitoring.served_calibration_by_model(spark, f"{data_root}/{scale}").collect())}
+    assert set(got) == set(want)
+    assert all(got[k] == pytest.approx(want[k], rel=1e-12) for k in want)

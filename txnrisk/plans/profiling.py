@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import split_uniform
+from txnrisk.functions.columns import quote_name, split_uniform
 from txnrisk.operators import profile
 from txnrisk.operators.schema import align, column_roles as roles_of
 from txnrisk.sources import tables
@@ -255,3 +255,39 @@ WITH k AS (SELECT DISTINCT TransactionID, isFraud FROM txn_train),
      c AS (SELECT split, isFraud, count(*) AS n FROM s GROUP BY split, isFraud)
 SELECT split, isFraud, CAST(n AS BIGINT) AS n, n / sum(n) OVER (PARTITION BY split) AS share FROM c
 """
+
+
+def packed_rows(joined: DataFrame, keys: list[str]) -> DataFrame:
+    """Every joined row: the given columns, then its double and its string columns as arrays in column order."""
+    by_type = {t: [quote_name(c) for c, kind in joined.dtypes if kind == t] for t in ("double", "string")}
+    return joined.selectExpr(*keys, f"array({', '.join(by_type['double'])}) AS numbers",
+                        f"array({', '.join(by_type['string'])}) AS texts")
+
+
+def join_train_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labeled transaction with each of its identity rows.  Later jobs take the
+    joined table itself, with all columns under their names, from ``tables.joined``."""
+    return packed_rows(tables.joined(spark, data_dir, "train"), [KEY, LABEL, "TransactionDT", "card1"])
+
+
+def device_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined labeled rows, frauds and fraud rate per device type and device family.
+
+    The family is DeviceInfo in lower case up to the first ' build/', '/' or ';'."""
+    family = F.regexp_replace(F.lower("DeviceInfo"), r"(?s)( build/|/|;).*", "")
+    family = F.nullif(F.regexp_replace(family, r"^[ \t\r\n]+|[ \t\r\n]+$", ""), F.lit(""))
+    fraud = F.count_if(F.col(LABEL) == 1)
+    return (tables.joined(spark, data_dir, "train", [LABEL])
+            .groupBy(F.col("DeviceType").alias("device_type"), family.alias("device_family"))
+            .agg(F.count(F.lit(1)).alias("n"), fraud.alias("n_fraud"), (fraud / F.count(F.lit(1))).alias("fraud_rate")))
+
+
+DEVICE_FRAUD_RATES_SQL = r"""
+WITH t AS (SELECT DISTINCT TransactionID, isFraud FROM txn_train), i AS (SELECT DISTINCT * FROM id_train),
+     j AS (SELECT i.DeviceType AS device_type, t.isFraud AS y,
+                  nullif(trim(regexp_replace(lower(i.DeviceInfo), '( build/|/|;).*', '', 's'), E' \t\r\n'), '') AS device_family
+           FROM t LEFT JOIN i ON t.TransactionID = i.TransactionID)
+SELECT device_type, device_family, CAST(count(*) AS BIGINT) AS n, CAST(count(*) FILTER (WHERE y = 1) AS BIGINT) AS n_fraud,
+       count(*) FILTER (WHERE y = 1) / count(*) AS fraud_rate
+FROM j GROUP BY device_type, device_family
+"""

@@ -20,7 +20,7 @@ from txnrisk.config import scoped_path
 from txnrisk.functions.columns import fraud_flag, positive_probability
 from txnrisk.operators import evaluate, features
 from txnrisk.operators.models import MODEL_KINDS, ModelBundle, predict, train
-from txnrisk.plans.profiling import keyed_split
+from txnrisk.plans.profiling import keyed_split, packed_rows
 from txnrisk.sources import tables
 from txnrisk.sources.tables import KEY, LABEL
 
@@ -53,6 +53,11 @@ def split_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return spark.read.parquet(tr_path), spark.read.parquet(te_path)
 
 
+def join_test_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction to be scored with each of its identity rows, from the joined table stored as Parquet."""
+    return packed_rows(split_tables(spark, data_dir)[1], [KEY, "TransactionDT", "card1"])
+
+
 def fit_rows(spark: SparkSession, data_dir: str, fit_on: str = "train") -> DataFrame:
     jt, _ = split_tables(spark, data_dir)
     rows = jt.filter(F.col("split") == "train") if fit_on == "train" else jt
