@@ -12,6 +12,8 @@ from txnrisk.llm import (byte_pair, cross_entropy, decontamination, language_id,
                          toxicity, url_markov)
 
 SHARD_BYTES = 128 << 20
+# Ids of rated documents, 8 bytes each, that may go to every task (32 MB).
+MAX_BROADCAST_IDS = 4 << 20
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 
@@ -77,9 +79,14 @@ def fingerprint_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_text_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Cross-entropy difference of every document between a model of well-rated documents and one of all."""
+    """Cross-entropy difference of every document between a model of well-rated documents and one of all.
+
+    Up to MAX_BROADCAST_IDS rated documents the texts needn't be shuffled to mark them; beyond that a plain join does it.
+    """
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     rated = _table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct().withColumn("wanted", F.lit(True))
+    if rated.count() <= MAX_BROADCAST_IDS:
+        rated = F.broadcast(rated)
     return cross_entropy.score_documents(documents.join(rated, "doc_id", "left"))
 
 
