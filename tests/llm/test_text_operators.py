@@ -64,6 +64,16 @@ def test_near_duplicates_equal_all_pairs(documents, texts, empty):
     assert shingle_join.near_duplicates(empty).count() == 0
 
 
+def test_short_texts_link_with_longer_copies(spark):
+    rows = []
+    for i in range(600):
+        whole, cut = ((12, 10), (19, 15), (20, 16))[i % 3]  # 8 and 6, 15 and 11, 16 and 12 shingles
+        words = [f"w{i}x{k}" for k in range(whole)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:cut]))]
+    got = {r.doc_id: r.component_id for r in shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i if i // 2 % 3 == 1 else i - i % 2 for i, _ in rows}  # 11 of 15 are less than three quarters
+
+
 def test_repeated_strings_equal_a_count_of_all_strings(documents, texts, empty):
     data = [(t[1] or "").encode() for t in texts]
     seen = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))

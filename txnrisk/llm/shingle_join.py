@@ -6,7 +6,8 @@ similarity of 0.75 or more share a token early in that order.  If it is rare,
 it is indexed alone.  If not, all tokens they share are frequent ones, and then
 two neighbouring tokens of one set are neighbours in the other one too; such
 pairs are indexed, from a prefix that is longer for that reason.  Documents
-that meet in the index are verified on their whole sets.
+that meet in the index are compared by bit sketches, which limit how similar two
+sets can be, and those that may be similar are verified on their whole sets.
 """
 
 from __future__ import annotations
@@ -107,6 +108,28 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, in
     return np.concatenate([single, pairs]), len(single)
 
 
+def sketch(tokens: np.ndarray) -> bytes:
+    """A bit for each token, by its lowest hash bits; the number of bits is a power of two, at least twice that of tokens."""
+    bits = np.zeros(max(64, 1 << (2 * len(tokens)).bit_length()), bool)
+    bits[tokens & np.uint64(len(bits) - 1)] = True
+    return np.packbits(bits).tobytes()
+
+
+def may_link(sizes: np.ndarray, sketches: list[bytes]) -> np.ndarray:
+    """Which sets may be similar to another one: each bit that only one of two sets has stands for a token that the other lacks."""
+    width = min(map(len, sketches))
+    folded = np.stack([np.bitwise_or.reduce(np.frombuffer(s, np.uint8).reshape(-1, width)) for s in sketches])
+    both = np.zeros((len(sizes), len(sizes)), np.float32)
+    for start in range(0, width, 512):
+        bits = np.unpackbits(folded[:, start : start + 512], axis=1).astype(np.float32)
+        both += bits @ bits.T
+    most = sizes[:, None] - (both.diagonal()[:, None] - both)
+    most = np.minimum(most, most.T)
+    near = 100 * most >= PERCENT * (sizes[:, None] + sizes[None, :] - most)
+    np.fill_diagonal(near, False)
+    return near.any(axis=1)
+
+
 def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
     """For each set the first one that it is connected with by similar sets, itself included."""
     sizes = np.array([len(s) for s in sets])
@@ -136,15 +159,18 @@ def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
 def candidate_groups(indexed: DataFrame, sets: DataFrame) -> DataFrame:
     """hub and set: sets that may have a similar one under the same hub.
 
-    Sets that share a signature gather under the one of them with the fewest
-    tokens that no other set has.  Such lone tokens limit the similarity that a
-    set can reach with any other; sets that can't reach the threshold are left out.
+    Sets that share a signature gather under the one of them with the fewest lone
+    tokens: those before the first one by which a set meets another.  No similar
+    set has them, as the first token that two similar sets share is indexed for
+    both.  A token after it may stand beyond the indexed ones of a similar set.
+    Lone tokens limit the similarity that a set can reach; sets that can't reach
+    the threshold are left out.
     """
     together = Window.partitionBy("signature")
     shared = (indexed.withColumn("least", F.min("set").over(together)).withColumn("most", F.max("set").over(together))
-              .where("least <> most").select("signature", "set").checkpoint())
-    met = shared.where("signature % 2 <> 0").groupBy("set").agg(F.count_distinct("signature").alias("met"))
-    sizes = sets.join(met, "set", "left").select("set", "size", F.greatest(F.lit(0), F.col("singles") - F.coalesce("met", F.lit(0))).alias("lone"))
+              .where("least <> most").select("signature", "set", "place").checkpoint())
+    met = shared.where("signature % 2 <> 0").groupBy("set").agg(F.min("place").cast("long").alias("met"))
+    sizes = sets.join(met, "set", "left").select("set", "size", F.coalesce("met", "singles").alias("lone"))
     # Similar sets differ in size by less than a third, so they lie in the same size class or in neighbouring ones.
     home = F.floor(F.log(F.col("size").cast("double")) / float(np.log(100 / PERCENT)) + 1e-9)
     alike = Window.partitionBy("signature", "class")
@@ -167,14 +193,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
         for batch in batches:
-            rows = [(len(s), set_id(s), signatures(s, frequent)[1]) for s in shingle_sets(batch.column(1), hasher)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *[pa.array([r[i] for r in rows], pa.int64()) for i in range(3)]],
-                                             names=["doc_id", "text_hash", "size", "set", "singles"])
+            rows = [(len(s), set_id(s), signatures(s, frequent)[1], sketch(s)) for s in shingle_sets(batch.column(1), hasher)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *[pa.array([r[i] for r in rows], pa.int64()) for i in range(3)],
+                                              pa.array([r[3] for r in rows], pa.binary())], names=["doc_id", "text_hash", "size", "set", "singles", "sketch"])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seen = SpanHasher(), set()
         for batch in batches:
-            names, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            names, keys, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
             for tokens in shingle_sets(batch.column(0), hasher):
                 name = set_id(tokens)
                 if name >= 0 and name not in seen:  # copies within a task are indexed once
@@ -182,22 +208,30 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                     own = signatures(tokens, frequent)[0]
                     names.append(np.full(len(own), name, np.int64))
                     keys.append(own.astype(np.int64))
+                    places.append(np.arange(len(own), dtype=np.int32))
             if len(seen) > 1_000_000:
                 seen.clear()
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(names))], names=["signature", "set"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (keys, names, places)], names=["signature", "set", "place"])
 
-    members = texts.mapInArrow(describe, "doc_id long, text_hash long, size long, set long, singles long").checkpoint()
+    members = texts.mapInArrow(describe, "doc_id long, text_hash long, size long, set long, singles long, sketch binary").checkpoint()
     first_id = F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id")
-    sets = members.where("set >= 0").groupBy("set").agg(F.first("size").alias("size"), F.first("singles").alias("singles"), F.min(F.struct(first_id, "text_hash")).alias("at")).checkpoint()
-    groups = candidate_groups(texts.select("text").mapInArrow(index, "signature long, set long"), sets).checkpoint()
+    sets = (members.where("set >= 0").groupBy("set").agg(*[F.first(c).alias(c) for c in ("size", "singles", "sketch")], F.min(F.struct(first_id, "text_hash")).alias("at"))
+            .checkpoint())
+    groups = candidate_groups(texts.select("text").mapInArrow(index, "signature long, set long, place int"), sets).checkpoint()
 
     # Large groups are cut into blocks, and every two blocks are compared in a task of their own.
     sizes = groups.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
     dealt = (groups.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("set"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("hub", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "set")
-             .join(sets.select("set", "at.*"), "set"))
-    compared = dealt.join(texts.select(first_id, "text_hash", "text"), ["id", "text_hash"]).select("hub", "low", "high", "set", "text")
+             .join(sets.select("set", "at.*", "size", "sketch"), "set"))
+
+    def narrow(table: pa.Table) -> pa.Table:
+        near = may_link(table["size"].to_numpy(), table["sketch"].to_pylist())
+        return table.drop_columns(["size", "sketch"]).filter(pa.array(near))
+
+    likely = dealt.groupBy("hub", "low", "high").applyInArrow(narrow, "set long, hub long, low int, high int, id long, text_hash long")
+    compared = likely.join(texts.select(first_id, "text_hash", "text"), ["id", "text_hash"]).select("hub", "low", "high", "set", "text")
 
     def link(table: pa.Table) -> pa.Table:
         own: dict[int, np.ndarray] = {}
@@ -210,7 +244,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     edges = compared.groupBy("hub", "low", "high").applyInArrow(link, "a long, b long")
     components = connected_components(edges)
-    joined = members.join(components.withColumnRenamed("node", "set"), "set", "left").checkpoint()
+    joined = members.drop("sketch").join(components.withColumnRenamed("node", "set"), "set", "left").checkpoint()
     smallest = joined.where("component IS NOT NULL OR set >= 0").groupBy(F.coalesce("component", "set").alias("component")).agg(F.min("doc_id").alias("component_id"))
     return (joined.withColumn("component", F.when(F.col("set") >= 0, F.coalesce("component", "set"))).join(smallest, "component", "left")
             .select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("set") >= 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
