@@ -25,16 +25,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest doc_id stays; of repeated rows with that id, one.
-
-    Documents without words are in no group and all stay, and so do those
-    without an id that have no near-duplicate with one.
-    """
+    """Of each group of near-duplicates one row stays, that with the smallest doc_id; documents without words all stay."""
     work_dir(spark)
-    groups = shingle_join.near_duplicates(docs)
-    surplus = groups.where("doc_id <> component_id OR (doc_id IS NULL AND component_id IS NOT NULL)")
-    ids = surplus.select("doc_id").distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+    return shingle_join.one_of_each_group(docs)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

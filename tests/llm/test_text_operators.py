@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from txnrisk.llm import (byte_pair, cross_entropy, decontamination, language_id, sharding, shingle_join, spot_signatures, suffix_dedup,
                          toxicity, url_markov)
 
@@ -74,6 +75,17 @@ def test_short_texts_link_with_longer_copies(spark):
     assert got == {i: i if i // 2 % 3 == 1 else i - i % 2 for i, _ in rows}  # 11 of 15 are less than three quarters
 
 
+def test_one_row_of_each_group_passes_the_next_stage(spark):
+    text = {name: " ".join(f"{name}{i}" for i in range(80)) for name in "abcdef"}
+    rows = [(1, text["a"]), (1, text["a"]), (None, text["b"]), (None, text["b"]), (None, text["c"]), (2, text["d"]), (None, text["d"] + " more"),
+            (3, text["e"]), (3, text["d"] + " end"), (None, text["f"]), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    want = Counter([(1, text["a"]), (None, text["b"]), (None, text["c"]), (2, text["d"]), (3, text["e"]), (None, text["f"]), (4, None), (4, None)])
+    assert Counter(map(tuple, once.collect())) == want
+    assert Counter(map(tuple, corpus_pipeline.cut_repeated_strings(spark, once, "").collect())) == want
+
+
 def test_repeated_strings_equal_a_count_of_all_strings(documents, texts, empty):
     data = [(t[1] or "").encode() for t in texts]
     seen = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))

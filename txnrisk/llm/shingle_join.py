@@ -180,12 +180,11 @@ def candidate_groups(indexed: DataFrame, sets: DataFrame) -> DataFrame:
             .select(F.col("hub.set").alias("hub"), "set").distinct())
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) for each row.
+def linked_rows(documents: DataFrame) -> DataFrame:
+    """doc_id, text_hash, size and component for each row; the component is null for a text without words.
 
-    Sets link from a Jaccard similarity of 0.75 on.  Documents without words
-    link with nothing.  Equal sets are compared once for all their documents.
-    A null doc_id counts last: its component is null only without another id.
+    Sets link from a Jaccard similarity of 0.75 on.  Equal sets are compared once
+    for all their documents.
     """
     texts = documents.select("doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
     frequent = frequent_tokens(texts)
@@ -244,7 +243,38 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     edges = compared.groupBy("hub", "low", "high").applyInArrow(link, "a long, b long")
     components = connected_components(edges)
-    joined = members.drop("sketch").join(components.withColumnRenamed("node", "set"), "set", "left").checkpoint()
-    smallest = joined.where("component IS NOT NULL OR set >= 0").groupBy(F.coalesce("component", "set").alias("component")).agg(F.min("doc_id").alias("component_id"))
-    return (joined.withColumn("component", F.when(F.col("set") >= 0, F.coalesce("component", "set"))).join(smallest, "component", "left")
-            .select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("set") >= 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+    return (members.drop("sketch").join(components.withColumnRenamed("node", "set"), "set", "left")
+            .select("doc_id", "text_hash", "size", F.when(F.col("set") >= 0, F.coalesce("component", "set")).alias("component")).checkpoint())
+
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) for each row.
+
+    Documents without words link with nothing.  A null doc_id counts last: its
+    component is null only without another id.
+    """
+    rows = linked_rows(documents)
+    smallest = rows.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return (rows.join(smallest, "component", "left")
+            .select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("component").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+
+
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` without near-duplicates: of each group the one with the smallest doc_id stays.
+
+    A null doc_id counts last.  Rows are told apart by doc_id and text, and of
+    equal ones a single row stays.  Documents without words are in no group.
+    """
+    rows = linked_rows(documents).where("component IS NOT NULL")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
+    groups = rows.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    listed = (rows.groupBy("component", "doc_id", "text_hash").agg(F.count("*").alias("copies")).join(groups, "component")
+              .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "copies", place.eqNullSafe(F.col("first")).alias("stays"))
+              .where("NOT stays OR copies > 1").checkpoint())
+    same = documents["doc_id"].eqNullSafe(listed["_id"]) & (F.xxhash64(documents["text"]) == listed["_hash"])
+    kept = documents.join(listed, same, "left_anti")
+    repeated = listed.where("stays")
+    if repeated.isEmpty():
+        return kept
+    single = documents.join(repeated, same, "left_semi").withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash"])
+    return kept.unionByName(single.drop("_hash"))
