@@ -182,8 +182,8 @@ def test_url_rules_and_model(spark):
         ("a.net", "/x", "net/"), ("b.example.net", "/en/1", "example.net/en/"), ("", "", None), ("", "", None), ("net", "", None), ("x.org", "/fr/", "org/fr/")]
 
 
-@pytest.mark.parametrize("frequent", [8, 1024])
-def test_cross_entropy_equals_plain_counts(spark, texts, frequent):
+@pytest.mark.parametrize(("frequent", "numbered"), [(8, 65534), (1024, 65534), (8, 20), (1024, 3)])
+def test_cross_entropy_equals_plain_counts(spark, texts, frequent, numbered):
     rows = [(i, t[1], None if i % 7 == 0 else i % 3 == 0) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, wanted boolean").repartition(5)
     split = {i: re.findall(r"[a-z0-9\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for i, t, _ in rows}
@@ -194,7 +194,7 @@ def test_cross_entropy_equals_plain_counts(spark, texts, frequent):
         single[None] = sum(bool(split[i]) for i in used)
         models.append((single, Counter(p for i in used for p in zip([None, *split[i]], split[i]))))
     size = len({w for s in split.values() for w in s}) + 2
-    got = {r.doc_id: r for r in cross_entropy.score_documents(docs, frequent).collect()}
+    got = {r.doc_id: r for r in cross_entropy.score_documents(docs, frequent, numbered).collect()}
     assert set(got) == set(split)
     for i, own in split.items():
         total, pairs = 0.0, Counter(zip([None, *own], own))
