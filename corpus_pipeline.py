@@ -42,9 +42,8 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold a benchmark item go; those without a doc_id can't be named and stay."""
-    leaks = decontamination.leaked_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold a benchmark item go."""
+    return decontamination.without_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

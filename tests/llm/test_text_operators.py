@@ -148,6 +148,13 @@ def test_leaks_are_found_when_reordered(spark, empty):
     assert decontamination.leaked_items(empty, benchmark).count() == 0
 
 
+def test_leaked_rows_go_whatever_their_id(spark, tmp_path):
+    item, clean = " ".join(f"q{i}" for i in range(20)), " ".join(f"c{i}" for i in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, item), (None, clean), (1, f"so {item}"), (1, clean), (2, None)], "doc_id long, text string")
+    assert Counter(map(tuple, corpus_pipeline.drop_leaked(spark, docs, str(tmp_path)).collect())) == Counter([(None, clean), (1, clean), (2, None)])
+
+
 def test_classifiers_on_invented_labels(spark, empty):
     rng = random.Random(2)
     rows = []

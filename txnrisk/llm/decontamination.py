@@ -149,3 +149,16 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, least: float = LEAS
 
         found = found.unionByName(documents.select("doc_id", "text").mapInArrow(run, schema))
     return found
+
+
+def without_leaks(documents: DataFrame, benchmark: DataFrame, least: float = LEAST_COVERAGE) -> DataFrame:
+    """The rows of ``documents`` that hold less than the share ``least`` of every item; each row is judged by its own text."""
+    at = documents.columns.index("text")
+    for block in benchmark_blocks(benchmark):
+        def run(batches: Iterator[pa.RecordBatch], block: BenchmarkBlock = block) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = [all(share < least for _, share in block.leaks(hashes)) for hashes in word_hashes(batch.column(at))]
+                yield batch.filter(pa.array(clean, pa.bool_()))
+
+        documents = documents.mapInArrow(run, documents.schema)
+    return documents
