@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.config import work_dir
 from txnrisk.llm import (byte_pair, cross_entropy, decontamination, language_id, sharding, shingle_join, spot_signatures, suffix_dedup,
-                         toxicity, url_markov)
+                         toxicity, url_markov, whitening)
 
 SHARD_BYTES = 128 << 20
 # Ids of rated documents, 8 bytes each, that may go to every task (32 MB).
@@ -93,3 +93,9 @@ def score_text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates of every document."""
     return shingle_join.near_duplicates(_table(spark, folder, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four strongest components, with unit variance over the distinct embeddings."""
+    vectors = whitening.whole_steps(_table(spark, folder, "embeddings"))
+    return whitening.whiten(vectors, whitening.fit_whitening(vectors))
