@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.config import work_dir
-from txnrisk.llm import (byte_pair, cross_entropy, decontamination, language_id, sharding, shingle_join, spot_signatures, suffix_dedup,
-                         toxicity, url_markov, whitening)
+from txnrisk.llm import (byte_pair, cross_entropy, decontamination, language_id, line_index, sharding, shingle_join, spot_signatures,
+                         suffix_dedup, toxicity, url_markov, whitening)
 
 SHARD_BYTES = 128 << 20
 # Ids of rated documents, 8 bytes each, that may go to every task (32 MB).
@@ -95,6 +95,13 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return shingle_join.near_duplicates(_table(spark, folder, "documents"))
 
 
+def remove_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without lines that ten documents or more share, as sizes and a digest."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    kept = line_index.drop_shared_lines(documents, line_index.add_documents(documents))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding along the four strongest components, with unit variance over the distinct embeddings."""
     vectors = whitening.whole_steps(_table(spark, folder, "embeddings"))
