@@ -149,7 +149,7 @@ def add_documents(documents: DataFrame, index: LineIndex | None = None, limit: i
 
     Every row counts as a document, also if it repeats another one.
     """
-    return _changed(documents, 1, index, limit)
+    return _changed(documents, 1, index, index.limit if index else limit)
 
 
 def remove_documents(documents: DataFrame, index: LineIndex) -> LineIndex:
@@ -189,7 +189,7 @@ def _changed_filters(spark: SparkSession, old: LineIndex, new: LineIndex) -> Dat
     had = old.filters(spark) if old.path else spark.createDataFrame([], "shard int, slots binary")
     # One row for each shard.
     state = needs.join(had, "shard", "full").withColumn("need", F.coalesce("need", F.lit(0)))
-    state = state.withColumn("anew", F.coalesce(F.octet_length("slots"), F.lit(0)) < 2 * F.col("need"))
+    state = state.withColumn("anew", F.coalesce(F.octet_length("slots"), F.lit(0)) < 3 * F.col("need"))  # two bytes a slot
     wanted = lines.join(state.select("shard", "anew"), "shard").where(
         f"anew AND n >= {new.limit} OR NOT anew AND (n >= {new.limit}) <> (before >= {new.limit})")
     rows = state.select("shard", "need", F.when(~F.col("anew"), F.col("slots")).alias("slots"), *(F.lit(None).cast("long").alias(c) for c in ("a", "b", "n"))).unionByName(

@@ -199,7 +199,7 @@ def _borders(ranges: DataFrame) -> dict[int, tuple[int, int]]:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared, pa.int64())], names=["part", "shared"])
 
     found = sorted((r["part"], r["shared"]) for r in pairs.mapInArrow(compare, "part long, shared long").collect())
-    return {part: (shared, after) for (part, shared), (_, after) in zip(found, [*found[1:], (0, -1)], strict=True)}
+    return {part: (shared, after) for (part, shared), (_, after) in zip(found, [*found[1:], (0, -1)], strict=False)}
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
