@@ -3,9 +3,10 @@
 import math
 
 import duckdb
+import pandas as pd
 import pytest
 
-from txnrisk.plans import monitoring, profiling, requests, training
+from txnrisk.plans import history, monitoring, profiling, requests, training
 
 TABLES = ["txn_train", "txn_test", "id_train", "id_test", "score_requests", "upload_lines", "request_log",
           "prediction_log"]
@@ -27,6 +28,8 @@ CASES = [
     (monitoring.served_auc_by_model, monitoring.SERVED_AUC_BY_MODEL_SQL),
     (monitoring.served_weighted_f1_by_model, monitoring.SERVED_WEIGHTED_F1_BY_MODEL_SQL),
     (profiling.device_fraud_rates, profiling.DEVICE_FRAUD_RATES_SQL),
+    (monitoring.served_precision_recall_by_model, monitoring.SERVED_PRECISION_RECALL_BY_MODEL_SQL),
+    (history.card_history_features, history.CARD_HISTORY_FEATURES_SQL),
 ]
 
 
@@ -42,7 +45,7 @@ def _canon(v):
 
 def _rows(pdf, cols):
     return sorted((tuple(_canon(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "tolist")
-                                        and x != x) else x) for x in row)
+                                        and (x is pd.NA or x != x)) else x) for x in row)
                    for row in pdf[cols].itertuples(index=False)), key=repr)
 
 
