@@ -78,6 +78,12 @@ BY_NAME: dict[str, Field] = {f.name: f for f in FIELDS}
 
 assert len(FIELDS) == 433
 
+# Identity fields that the delivered tables hold as text, while requests must send numbers.
+TEXT_IDENTITY_FIELDS = ("id_12", "id_15", "id_16", "id_23", "id_27", "id_28", "id_29", "id_30", "id_31", "id_33", "id_34",
+                        "id_35", "id_36", "id_37", "id_38")
+REQUEST_TYPES: dict[str, str] = {f.name: f.spark_type for f in FIELDS}
+TABLE_TYPES: dict[str, str] = REQUEST_TYPES | dict.fromkeys(TEXT_IDENTITY_FIELDS, "string")
+
 
 def fields_frame(spark):
     """The contract as a small DataFrame (position, field, kind, record_default)."""

@@ -69,6 +69,14 @@ def text_to_double(text: Column) -> Column:
     return F.when(decimal_text(text), F.trim(text).try_cast("double"))
 
 
+def csv_cells(line: Column) -> Column:
+    """The cells of one CSV line as an array, NULL for an empty cell.  A quoted cell may hold commas, and "" for a quote."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'), F.lit(1))
+    quoted = lambda c: c.startswith('"') & c.endswith('"') & (F.length(c) > 1)
+    return F.transform(cells, lambda c: F.nullif(
+        F.when(quoted(c), F.replace(F.substring(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"'))).otherwise(c), F.lit("")))
+
+
 def quote_name(name: str) -> str:
     """Backtick-quote a column name for SQL text and column references."""
     return "`" + name.replace("`", "``") + "`"
@@ -83,12 +91,17 @@ def sql_str(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-_DEC = f"try_cast(trim(%s) AS DECIMAL(38,18))"
+_DEC = "try_cast(trim(%s) AS DECIMAL(38,18))"
 
 
 def sql_text_to_long(x: str) -> str:
+    """As :func:`text_to_long`: the digits after the point must be zeros, as far as the exponent doesn't shift them."""
     d = _DEC % x
-    return (f"CASE WHEN {x} RLIKE {sql_str(DECIMAL_TEXT)} AND {d} = floor({d}) "
+    digits = f"regexp_replace({x}, '[eE].*|[^0-9]', '')"
+    zeros = f"length(regexp_extract({digits}, '0*$', 0))"
+    decimals = f"length(regexp_extract({x}, '[.]([0-9]*)', 1))"
+    exponent = f"coalesce(try_cast(regexp_extract({x}, '[eE]([+-]?[0-9]+)', 1) AS DOUBLE), 0)"
+    return (f"CASE WHEN {x} RLIKE {sql_str(DECIMAL_TEXT)} AND ({zeros} = length({digits}) OR {decimals} - {exponent} <= {zeros}) "
             f"AND {d} BETWEEN {LONG_MIN} AND {LONG_MAX} THEN CAST({d} AS BIGINT) END")
 
 
@@ -111,6 +124,8 @@ def sql_literal(value: object, spark_type: str) -> str:
         return f"CAST(NULL AS {spark_type})"
     if spark_type == "string":
         return sql_str(str(value))
+    if spark_type.endswith("int") and isinstance(value, float) and value.is_integer():
+        value = int(value)
     return f"try_cast({sql_str(str(value))} AS {spark_type})"
 
 

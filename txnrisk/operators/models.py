@@ -14,12 +14,12 @@ import uuid
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk import contract
 from txnrisk.functions.columns import fraud_flag, positive_probability, quote_name
-from txnrisk.operators.features import FeatureState
+from txnrisk.operators.features import FeatureState, fit_state, layout, preprocessor
 from txnrisk.operators.schema import KEY, LABEL, normalize_names
 
 # Classifier settings: logistic regression with 10 iterations and L2 0.01;
@@ -57,10 +57,11 @@ class ModelBundle:
     """Preprocessing plus classifier as one PipelineModel, with its feature
     state and the field contract of the inputs it uses."""
 
-    def __init__(self, model: PipelineModel, state: FeatureState, version: str = ""):
+    def __init__(self, model: PipelineModel, state: FeatureState, version: str = "", folder: str = ""):
         self.model = model
         self.state = state
         self.version = version  # new with every save
+        self.folder = folder  # where the stages are saved
 
     @property
     def input_columns(self) -> list[str]:
@@ -85,26 +86,56 @@ class ModelBundle:
         return rows
 
     def save(self, path: str) -> None:
-        """Write the bundle under ``path``, replacing an earlier one."""
+        """Save the bundle as the current one under ``path``.
+
+        Each save has a folder of its own and the description, written last,
+        names it.  So a job that has loaded an earlier bundle can go on.
+        """
         spark = SparkSession.getActiveSession()
-        self.model.write().overwrite().save(f"{path}/model")
         self.version = uuid.uuid4().hex
+        self.folder = f"{path}/{self.version}"
+        self.model.write().save(self.folder)
         meta = json.dumps({"version": self.version, "state": json.loads(self.state.to_json()), "fields": self.field_contract()})
         spark.createDataFrame([(meta,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
 
     @staticmethod
-    def exists(spark: SparkSession, path: str) -> bool:
-        """Whether a whole bundle was saved under ``path``; its description is written last."""
+    def saved_version(spark: SparkSession, path: str) -> str | None:
+        """Version of the bundle saved last under ``path``, None if there is none."""
         try:
-            return not spark.read.text(f"{path}/meta").isEmpty()
+            row = spark.read.text(f"{path}/meta").first()
         except AnalysisException:
-            return False
+            return None
+        return json.loads(row["value"])["version"] if row else None
+
+    @classmethod
+    def exists(cls, spark: SparkSession, path: str) -> bool:
+        return cls.saved_version(spark, path) is not None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ModelBundle":
-        model = PipelineModel.load(f"{path}/model")
-        meta = json.loads("".join(r["value"] for r in spark.read.text(f"{path}/meta").collect()))
-        return cls(model, FeatureState.from_json(json.dumps(meta["state"])), meta.get("version", ""))
+        meta = json.loads(spark.read.text(f"{path}/meta").first()["value"])
+        folder = f"{path}/{meta['version']}"
+        return cls(PipelineModel.load(folder), FeatureState.from_json(json.dumps(meta["state"])), meta["version"], folder)
+
+    def with_probability(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` with the fraud probability as column ``name``; for scoring one table with several bundles."""
+        return self.model.transform(df).select(*[quote_name(c) for c in df.columns], positive_probability("probability").alias(name))
+
+    def importances(self, spark: SparkSession) -> DataFrame:
+        """(column, importance, rank) for each source column, from the splits of the saved trees.
+
+        A column's importance is its share of the total impurity reduction, each
+        split weighted by the training rows that reach it; all 0 without splits.
+        """
+        stages = self.model.stages
+        number = str(len(stages) - 1).zfill(len(str(len(stages))))
+        nodes = spark.read.parquet(f"{self.folder}/stages/{number}_{stages[-1].uid}/data").select("nodeData.*")
+        splits = nodes.where("leftChild >= 0").groupBy(F.col("split.featureIndex").alias("position")).agg(F.sum(F.col("gain") * F.col("rawCount")).alias("gain"))
+        places = spark.createDataFrame([(p, c) for p, c, _ in layout(self.state)], "position int, column string")
+        columns = places.join(splits, "position", "left").groupBy("column").agg(F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gain"))
+        share = F.coalesce(F.try_divide("gain", F.sum("gain").over(Window.partitionBy())), F.lit(0.0))
+        return columns.select("column", share.alias("importance"),  # one row for each column
+                              F.row_number().over(Window.orderBy(F.desc("gain"), "column")).alias("rank"))
 
     def score(self, df: DataFrame, key: str = KEY, keep: list[str] | None = None) -> DataFrame:
         """(keep..., key, fraud_probability, prediction) for raw joined rows.
@@ -124,6 +155,21 @@ class ModelBundle:
                           F.col("prediction").cast("double").alias("prediction"))
 
 
+def fit_bundles(fit_rows: DataFrame, score_columns: list[str], kinds: tuple[str, ...], folder: str) -> dict[str, ModelBundle]:
+    """One bundle for each kind of classifier, all with the feature state of ``fit_rows`` and of no other rows.
+
+    ``score_columns`` are the columns that rows to be scored will have.  The
+    prepared rows are written under ``folder`` once and read by every fit.
+    """
+    spark = fit_rows.sparkSession
+    state = fit_state(fit_rows, score_columns)
+    prepare = preprocessor(state, spark)
+    path = f"{folder}/{uuid.uuid4().hex}"
+    prepare.transform(fit_rows.select(LABEL, *[quote_name(c) for c in state.input_columns])).select(LABEL, "features").write.parquet(path)
+    prepared = spark.read.parquet(path)
+    return {kind: ModelBundle(PipelineModel([*prepare.stages, train(prepared, kind)]), state) for kind in kinds}
+
+
 def service_view(scored: DataFrame, keep: list[str]) -> DataFrame:
     """The service's reply shape: keys, probability and a boolean decision."""
     return scored.select(*keep, "fraud_probability", fraud_flag("prediction").alias("fraud"))

@@ -77,3 +77,13 @@ def cumulative_sums(df: DataFrame, group_col: str | list[str], order_col: str, w
             yield pdf.assign(**out)
 
     return ranged.mapInPandas(add_running, schema)
+
+
+def value_at_share(df: DataFrame, column: str, numerator: int, denominator: int):
+    """The smallest value with at least this share of all non-NULL values at or below it, equal ones counted
+    each time; None without values.  The share is a fraction, so the rank is exact."""
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.lit(0).alias("all"), F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    ranked = cumulative_sums(counts, "all", "value", ["n"])
+    total = ranked.agg(F.max("cum_n")).first()[0] or 0
+    rank = -(-total * numerator // denominator)
+    return ranked.where(F.col("cum_n") >= rank).agg(F.min("value")).first()[0]

@@ -10,28 +10,41 @@ over one folder share one fitted feature state and one set of models.
 
 from __future__ import annotations
 
-import os
 import threading
+import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.config import scoped_path
-from txnrisk.functions.columns import fraud_flag, positive_probability
+from txnrisk.config import scoped_path, work_dir
+from txnrisk.functions.columns import positive_probability
 from txnrisk.operators import evaluate, features
-from txnrisk.operators.models import MODEL_KINDS, ModelBundle, predict, train
+from txnrisk.operators.drift import distribution_distances
+from txnrisk.operators.models import MODEL_KINDS, ModelBundle, fit_bundles, predict, train
+from txnrisk.operators.schema import align, normalize_names, role_of
 from txnrisk.plans.profiling import keyed_split, packed_rows
-from txnrisk.sources import tables
+from txnrisk.sources import csv_files, tables
 from txnrisk.sources.tables import KEY, LABEL
 
 _LOCK = threading.RLock()
 _MEMO: dict[tuple, object] = {}
-# Bumped whenever the layout of written intermediate tables changes.
-FORMAT = "1"
+
+
+def _delivery(spark: SparkSession, data_dir: str) -> str:
+    """Size and time of the four transaction and identity tables; a new delivery changes it."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    seen = []
+    for name in [*tables.TRANSACTIONS.values(), *tables.IDENTITIES.values()]:
+        path = jvm.org.apache.hadoop.fs.Path(tables.table_path(data_dir, name))
+        files = path.getFileSystem(conf)
+        if files.exists(path):
+            seen += [files.getContentSummary(path).getLength(), files.getFileStatus(path).getModificationTime()]
+    return str(seen)
 
 
 def _memo(spark: SparkSession, data_dir: str, what: str, build):
-    key = (id(spark.sparkContext._jsc), os.path.abspath(data_dir) if "://" not in data_dir else data_dir, what)
+    key = (spark.sparkContext.applicationId, data_dir, _delivery(spark, data_dir), what)
     with _LOCK:
         if key not in _MEMO:
             _MEMO[key] = build()
@@ -39,7 +52,8 @@ def _memo(spark: SparkSession, data_dir: str, what: str, build):
 
 
 def _path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return scoped_path(spark, "tables", FORMAT, data_dir) + "/" + name
+    """A folder of this session and delivery, so that no other process writes to it."""
+    return scoped_path(spark, "tables", spark.sparkContext.applicationId, data_dir, _delivery(spark, data_dir)) + "/" + name
 
 
 def split_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -163,12 +177,10 @@ def feature_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_model(spark: SparkSession, data_dir: str, kind: str):
-    """One classifier fitted on the train split, saved under the work folder."""
+    """One classifier fitted on the train split."""
     def build():
         p = prepared_table(spark, data_dir)
-        model = train(p.filter(F.col("split") == "train").select(LABEL, "features"), kind)
-        model.write().overwrite().save(_path(spark, data_dir, f"model_{kind}"))
-        return model
+        return train(p.filter(F.col("split") == "train").select(LABEL, "features"), kind)
     return _memo(spark, data_dir, f"model:{kind}", build)
 
 
@@ -184,8 +196,16 @@ def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation_scores(spark, data_dir, "logistic")
 
 
+def save_model(spark: SparkSession, data_dir: str, kind: str) -> None:
+    """Save one classifier together with the feature state that it was fitted on."""
+    state = feature_state(spark, data_dir)
+    stages = features.preprocessor(state, spark).stages
+    ModelBundle(PipelineModel([*stages, fitted_model(spark, data_dir, kind)]), state).save(bundle_path(spark, data_dir, kind))
+
+
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """50-tree random forest fitted on the train split, scored on validation rows."""
+    """50-tree random forest fitted on the train split and saved, scored on validation rows."""
+    save_model(spark, data_dir, "random_forest")
     return validation_scores(spark, data_dir, "random_forest")
 
 
@@ -201,47 +221,94 @@ def flagship_validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select(KEY, "fraud_probability", (F.col("fraud_probability") > 0.5).alias("fraud"))
 
 
-def bundle_path(spark: SparkSession, data_dir: str) -> str:
-    return _path(spark, data_dir, "bundle")
+def bundle_path(spark: SparkSession, data_dir: str, kind: str = "boosted_trees") -> str:
+    return scoped_path(spark, "bundles", data_dir, kind)
+
+
+METRICS = "model string, n_train bigint, n_valid bigint, auc double, weighted_f1 double"
+
+
+def _metrics(spark: SparkSession, scored: DataFrame, n_train: int, n_valid: int, path: str) -> DataFrame:
+    """Write scored validation rows and the quality of each model on them; returns the latter."""
+    scored.write.parquet(f"{path}/scored")
+    found = {r["model"]: r for r in evaluate.quality_by_group(spark.read.parquet(f"{path}/scored"), "model", LABEL).collect()}
+    rows = [(kind, n_train, n_valid, *([found[kind]["auc"], found[kind]["weighted_f1"]] if kind in found else [None, None])) for kind in MODEL_KINDS]
+    spark.createDataFrame(rows, METRICS).coalesce(1).write.parquet(f"{path}/metrics")
+    return spark.read.parquet(f"{path}/metrics")
+
+
+def _all_scored(scored: dict[str, DataFrame]) -> DataFrame:
+    rows = None
+    for kind, own in scored.items():
+        own = own.select(F.lit(kind).alias("model"), LABEL, "fraud_probability", "prediction")
+        rows = own if rows is None else rows.unionByName(own)
+    return rows
 
 
 def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train all three classifiers, save the boosted-tree bundle and report
+    """Train all three classifiers, save the boosted trees as the served bundle and report
     validation quality per model."""
     def build():
         prepared = prepared_table(spark, data_dir)
-        counts = {r["split"]: r["n"] for r in prepared.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-        valid = prepared.filter(F.col("split") == "valid").select(KEY, LABEL, "features").cache()
-        rows = []
-        for kind in MODEL_KINDS:
-            model = fitted_model(spark, data_dir, kind)
-            scored = model.transform(valid).select(
-                LABEL, positive_probability("probability").alias("p"), F.col("prediction"))
-            a = evaluate.auc_by_group(scored.withColumn("m", F.lit(kind)), ["m"], "p", LABEL).first()
-            f = evaluate.weighted_f1_by_group(scored.withColumn("m", F.lit(kind)), ["m"], "prediction", LABEL).first()
-            rows.append((kind, counts.get("train", 0), counts.get("valid", 0),
-                         None if a is None else a["auc"], None if f is None else f["weighted_f1"]))
-        valid.unpersist()
-        state = feature_state(spark, data_dir)
-        pre = features.preprocessor(state, spark)
-        from pyspark.ml import PipelineModel
-        bundle = ModelBundle(PipelineModel(pre.stages + [fitted_model(spark, data_dir, "boosted_trees")]), state)
-        bundle.save(bundle_path(spark, data_dir))
-        metrics_path = _path(spark, data_dir, "model_metrics")
-        spark.createDataFrame(rows, "model string, n_train bigint, n_valid bigint, auc double, weighted_f1 double") \
-            .coalesce(1).write.mode("overwrite").parquet(metrics_path)
-        return metrics_path
-    return spark.read.parquet(_memo(spark, data_dir, "trained", build))
+        counts = {r["split"]: r["count"] for r in prepared.groupBy("split").count().collect()}
+        valid = prepared.filter(F.col("split") == "valid")
+        scored = {kind: fitted_model(spark, data_dir, kind).transform(valid).select(
+            LABEL, positive_probability("probability").alias("fraud_probability"), "prediction") for kind in MODEL_KINDS}
+        save_model(spark, data_dir, "boosted_trees")
+        return _metrics(spark, _all_scored(scored), counts.get("train", 0), counts.get("valid", 0), _path(spark, data_dir, "quality"))
+    return _memo(spark, data_dir, "trained", build)
+
+
+def train_from_csv(spark: SparkSession, files: dict[str, str], bundle: str) -> DataFrame:
+    """As ``train_fraud_model``, from headered CSV files: ``files`` maps txn_train, id_train, txn_test and id_test
+    to a file or folder each, ``bundle`` is the folder for the boosted trees.
+
+    Types are inferred from the training files and hold for the others.
+    """
+    def joined(which: str, types: dict[str, str]) -> DataFrame:
+        read = [normalize_names(csv_files.read_csv(spark, files[names[which]], types)).distinct() for names in (tables.TRANSACTIONS, tables.IDENTITIES)]
+        return tables.enrich(*read)
+
+    path = f"{work_dir(spark)}/csv_training/{uuid.uuid4().hex}"
+    keyed_split(joined("train", {})).write.parquet(f"{path}/joined")
+    labeled = spark.read.parquet(f"{path}/joined")
+    columns = joined("test", dict(labeled.dtypes)).columns
+    counts = {r["split"]: r["count"] for r in labeled.groupBy("split").count().collect()}
+    fitted = fit_bundles(labeled.where("split = 'train'").drop("split", "u"), columns, MODEL_KINDS, path)
+    valid = labeled.where("split = 'valid'")
+    fitted["boosted_trees"].save(bundle)
+    return _metrics(spark, _all_scored({kind: own.score(valid, keep=[LABEL]) for kind, own in fitted.items()}),
+                    counts.get("train", 0), counts.get("valid", 0), path)
+
+
+def saved_bundle(spark: SparkSession, path: str) -> ModelBundle:
+    """The bundle saved last under ``path``; each is loaded once in a session."""
+    version = ModelBundle.saved_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no model is saved in {path}")
+    key = (spark.sparkContext.applicationId, path, version)
+    with _LOCK:
+        if key not in _MEMO:
+            _MEMO[key] = ModelBundle.load(spark, path)
+        return _MEMO[key]
 
 
-def fraud_bundle(spark: SparkSession, data_dir: str) -> ModelBundle:
-    """The saved boosted-tree bundle for this data folder, loaded once per session.
+def fraud_bundle(spark: SparkSession, data_dir: str, kind: str = "boosted_trees") -> ModelBundle:
+    """The bundle saved for this data folder; only where there is none yet is one trained."""
+    path = bundle_path(spark, data_dir, kind)
+    if not ModelBundle.exists(spark, path):
+        {"boosted_trees": train_fraud_model, "random_forest": train_random_forest}[kind](spark, data_dir)
+    return saved_bundle(spark, path)
 
-    Only where none has been saved yet is one trained; :func:`train_fraud_model`
-    in a new session replaces it."""
-    def build():
-        path = bundle_path(spark, data_dir)
-        if not ModelBundle.exists(spark, path):
-            train_fraud_model(spark, data_dir)
-        return ModelBundle.load(spark, path)
-    return _memo(spark, data_dir, "bundle", build)
+
+def explain_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source columns ranked by how much the saved boosted trees rely on them."""
+    return fraud_bundle(spark, data_dir).importances(spark)
+
+
+def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of the joined rows to be scored is from the labeled ones."""
+    train_rows, test_rows = split_tables(spark, data_dir)
+    roles = {a.column: role_of(train_rows.schema[a.column].dataType, a.column) for a in align(train_rows, test_rows) if a.in_train and a.in_test}
+    found = distribution_distances(train_rows, test_rows, *([c for c, role in roles.items() if role == wanted] for wanted in ("numeric", "categorical")))
+    return found.withColumnsRenamed({"null_share_first": "null_share_train", "null_share_second": "null_share_test"})
