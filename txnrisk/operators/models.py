@@ -89,12 +89,13 @@ class ModelBundle:
         """Save the bundle as the current one under ``path``.
 
         Each save has a folder of its own and the description, written last,
-        names it.  So a job that has loaded an earlier bundle can go on.
+        names it.  So a job that has loaded an earlier bundle can go on.  The
+        preprocessing stages are rebuilt from the feature state when it is loaded.
         """
         spark = SparkSession.getActiveSession()
         self.version = uuid.uuid4().hex
         self.folder = f"{path}/{self.version}"
-        self.model.write().save(self.folder)
+        PipelineModel(self.model.stages[-1:]).write().save(self.folder)
         meta = json.dumps({"version": self.version, "state": json.loads(self.state.to_json()), "fields": self.field_contract()})
         spark.createDataFrame([(meta,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
 
@@ -115,7 +116,9 @@ class ModelBundle:
     def load(cls, spark: SparkSession, path: str) -> "ModelBundle":
         meta = json.loads(spark.read.text(f"{path}/meta").first()["value"])
         folder = f"{path}/{meta['version']}"
-        return cls(PipelineModel.load(folder), FeatureState.from_json(json.dumps(meta["state"])), meta["version"], folder)
+        state = FeatureState.from_json(json.dumps(meta["state"]))
+        stages = preprocessor(state, spark).stages + PipelineModel.load(folder).stages
+        return cls(PipelineModel(stages), state, meta["version"], folder)
 
     def with_probability(self, df: DataFrame, name: str) -> DataFrame:
         """``df`` with the fraud probability as column ``name``; for scoring one table with several bundles."""
@@ -127,9 +130,7 @@ class ModelBundle:
         A column's importance is its share of the total impurity reduction, each
         split weighted by the training rows that reach it; all 0 without splits.
         """
-        stages = self.model.stages
-        number = str(len(stages) - 1).zfill(len(str(len(stages))))
-        nodes = spark.read.parquet(f"{self.folder}/stages/{number}_{stages[-1].uid}/data").select("nodeData.*")
+        nodes = spark.read.parquet(f"{self.folder}/stages/0_{self.model.stages[-1].uid}/data").select("nodeData.*")
         splits = nodes.where("leftChild >= 0").groupBy(F.col("split.featureIndex").alias("position")).agg(F.sum(F.col("gain") * F.col("rawCount")).alias("gain"))
         places = spark.createDataFrame([(p, c) for p, c, _ in layout(self.state)], "position int, column string")
         columns = places.join(splits, "position", "left").groupBy("column").agg(F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gain"))

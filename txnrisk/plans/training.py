@@ -104,7 +104,7 @@ def prepared_table(spark: SparkSession, data_dir: str, fit_on: str = "train") ->
             KEY, F.lit("test").alias("split"), F.lit(None).cast("int").alias(LABEL), "features")
         path = _path(spark, data_dir, f"prepared_{fit_on}")
         lab.unionByName(unl).write.mode("overwrite").partitionBy("split").parquet(path)
-        pre.write().overwrite().save(_path(spark, data_dir, f"preprocessing_{fit_on}"))
+        spark.createDataFrame([(state.to_json(),)], "value string").coalesce(1).write.mode("overwrite").text(_path(spark, data_dir, f"state_{fit_on}"))
         return path
     path = _memo(spark, data_dir, f"prepared:{fit_on}", build)
     return spark.read.parquet(path)

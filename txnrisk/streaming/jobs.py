@@ -13,8 +13,6 @@ state store (see ``txnrisk.config.RECOMMENDED_CONF``).
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,7 +106,7 @@ def _latest_rows(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame
 def _histogram_rows(wide: DataFrame, keys: list[str], bounds: list[float], extra: list[str]) -> DataFrame:
     entries = F.array(*[F.struct(F.lit(float(b)).alias("le"), F.col(f"b{i}").alias("n"))
                         for i, b in enumerate(bounds)])
-    return wide.filter(F.col("total") > 0).select(*keys, "total", "sum", *extra, F.inline(entries)).select(
+    return wide.select(*keys, "total", "sum", *extra, F.inline(entries)).select(
         *keys, "le", F.col("n").cast("bigint").alias("n"), F.col("total").cast("bigint").alias("total"),
         F.coalesce(F.col("sum"), F.lit(0.0)).cast("double").alias("sum"), *extra)
 
@@ -129,7 +127,7 @@ def request_metrics_query(spark: SparkSession, source_path: str, folder: str, ma
 
 
 def request_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    wide = _latest_rows(spark, folder, ["endpoint"])
+    wide = _latest_rows(spark, folder, ["endpoint"]).filter(F.col("total") > 0)
     return _histogram_rows(wide, ["endpoint"], monitor.DEFAULT_LATENCY_BOUNDS, ["requests"])
 
 
@@ -142,14 +140,15 @@ def request_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_histogram_query(spark: SparkSession, source_path: str, folder: str, max_files: int | None = None):
     """Start maintaining the served fraud-probability histogram."""
-    src = _source(spark, source_path, max_files).dropDuplicates(["log_id"]) \
-        .filter(F.col("fraud_probability").isNotNull())
+    src = _source(spark, source_path, max_files).dropDuplicates(["log_id"])
     agg = src.groupBy(F.lit(0).alias("__all")).agg(*_histogram_aggs("fraud_probability", monitor.PROBABILITY_BOUNDS))
     return _updates_query(agg, folder)
 
 
 def score_histogram_rows(spark: SparkSession, folder: str) -> DataFrame:
-    wide = _latest_rows(spark, folder, ["__all"])
+    counts = _latest_rows(spark, folder, ["__all"])
+    # An empty log still has all buckets, with nothing in them.
+    wide = spark.range(1).join(counts, F.col("id") == F.col("__all"), "left").fillna(0)
     return _histogram_rows(wide, [], monitor.PROBABILITY_BOUNDS, [])
 
 
