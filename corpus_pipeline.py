@@ -17,17 +17,28 @@ from txnrisk.llm import byte_pair, decontamination, shingle_join, suffix_dedup,
 from txnrisk.llm.queries import vocabulary_path
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and all other columns as one struct, so that none can clash with what an operator adds."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True), *others).alias("others"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
+    """The columns of ``docs`` again, in their order, then the added ones."""
+    own = [c for c in docs.columns if c not in added]
+    return rows.select(*[F.col(c) if c in ("doc_id", "text") else F.col(f"others.`{c}`") for c in own], *added)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity chain rejects go; the chain learns from the labelled ones among docs."""
     chain = toxicity.fit_toxicity_chain(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    judged = toxicity.judge_toxicity(docs, chain)
-    return judged.where("NOT rejected").select(docs.columns)
+    return unpacked(toxicity.judge_toxicity(packed(docs), chain).where("NOT rejected"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-duplicates one row stays, that with the smallest doc_id; documents without words all stay."""
     work_dir(spark)
-    return shingle_join.one_of_each_group(docs)
+    return unpacked(shingle_join.one_of_each_group(packed(docs)), docs)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,20 +47,21 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> D
     A character that a cut divides becomes a replacement character.
     """
     work_dir(spark)
-    cut = suffix_dedup.remove_repeats(docs).where("size(removed) = 0 OR octet_length(kept) > 0")
+    cut = suffix_dedup.remove_repeats(packed(docs)).where("size(removed) = 0 OR octet_length(kept) > 0")
     text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.make_valid_utf8(F.col("kept").cast("string")))
-    return cut.withColumn("text", text).select(docs.columns)
+    return unpacked(cut.withColumn("text", text), docs)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold a benchmark item go."""
-    return decontamination.without_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return unpacked(decontamination.without_leaks(packed(docs), spark.read.parquet(f"{folder}/benchmark.parquet")), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Adds the token ids and their number."""
-    return byte_pair.encode_documents(docs, vocabulary_path(), {
+    """Adds token_ids and n_tokens; columns that docs has under these names are replaced."""
+    encoded = byte_pair.encode_documents(packed(docs), vocabulary_path(), {
         "token_ids": ("array<int>", lambda ids, _: ids), "n_tokens": ("long", lambda ids, _: len(ids))})
+    return unpacked(encoded, docs, "token_ids", "n_tokens")
 
 
 STAGES = [
