@@ -86,6 +86,32 @@ def test_one_row_of_each_group_passes_the_next_stage(spark):
     assert Counter(map(tuple, corpus_pipeline.cut_repeated_strings(spark, once, "").collect())) == want
 
 
+def test_pipeline_returns_the_columns_of_its_documents(spark, tmp_path):
+    """Columns named like those that the operators add come back as they were, for repeated rows and an empty table too."""
+    names = ["kept", "removed", "toxic", "toxic_junk", "rejected", "_hash", "_id", "others", "a.b"]
+    long = " ".join(f"w{i}" for i in range(90))
+    texts = [*(f"page {i} " + " ".join(f"{i}x{k}" for k in range(60)) for i in range(12)), long, long, None, ""]
+    rows = [(i, text, *[f"{name} {i}" for name in names]) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, rows[0], rows[12]], "doc_id long, text string, " + ", ".join(f"`{n}` string" for n in names))
+    spark.createDataFrame([(i, i % 2, 0) for i in range(12)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, texts[3])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for part in (docs, docs.limit(0)):
+        kept = part
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            kept = stage(spark, kept, str(tmp_path))
+            assert kept.dtypes == docs.dtypes
+        want = Counter(r for r in rows if r[0] not in (3, 13)) if part is docs else Counter()
+        assert Counter(map(tuple, kept.collect())) == want
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_pipeline_runs_over_the_delivered_tables(spark, data_root):
+    out = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
+    given = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    assert out.columns == [*given.columns, "token_ids", "n_tokens"]
+    assert 0 < out.count() < given.count() and out.where("n_tokens <> size(token_ids)").count() == 0
+
+
 def test_repeated_strings_equal_a_count_of_all_strings(documents, texts, empty):
     data = [(t[1] or "").encode() for t in texts]
     seen = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))
@@ -164,7 +190,7 @@ def test_classifiers_on_invented_labels(spark, empty):
         rows.append((i, " ".join(words + ["qqqrude"] * (i % 5 == 0)), lang, int(i % 5 == 0), i % 3 % 2))
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int, quality int")
     model = language_id.fit_language_model(docs.where("doc_id < 200"))
-    odd = spark.createDataFrame([(1000, None), (1001, "12 !")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1000, None), (1001, "12 ! ½ ²")], "doc_id long, text string")
     got = {r.doc_id: r.lang_pred for r in language_id.identify(docs.select("doc_id", "text").unionByName(odd), model).collect()}
     assert all(got[i] == ("aa", "xx")[i % 2] for i in range(400)) and got[1000] == got[1001] == "und"
 

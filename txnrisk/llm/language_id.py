@@ -8,6 +8,7 @@ any is known, else of the next shorter length.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.text_bytes import member_of, mix
 
-WORD = re.compile(r"[^\W\d_]+")
+# Numbers such as fractions and superscripts count as word characters for the pattern, but aren't letters.
+NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
+WORD = re.compile(rf"[^\W_{NUMBERS}]+")
 GRAM_SIZES = (5, 4, 3, 2, 1)
 MEMORY = 500_000
 
