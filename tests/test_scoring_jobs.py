@@ -1,4 +1,4 @@
-"""The training and scoring jobs end to end, on the smallest tables and with few trees."""
+"""The training and scoring jobs end to end, on the smallest tables with few columns and few trees."""
 
 import math
 import os
@@ -14,13 +14,23 @@ from txnrisk.sources import sinks, tables
 from txnrisk.streaming import jobs
 
 
+FIELDS = ["TransactionID", "isFraud", "TransactionDT", "TransactionAmt", "ProductCD", "card1", "card4", "dist1", "dist2", "C1", "D1", "M4", "V1", "V96",
+          "V105", "V109", "V281", "V300", "id_01", "id_12", "id_30", "DeviceType"]
+
+
 @pytest.fixture(scope="module")
-def folder(spark, data_root):
+def folder(spark, data_root, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("tables"))
+    for name in ("txn_train", "txn_test", "id_train", "id_test", "score_requests", "upload_lines", "prediction_log"):
+        rows = tables.read_table(spark, f"{data_root}/sf0.001", name)
+        if name[:2] in ("tx", "id"):
+            rows = rows.select(*[c for c in rows.columns if c in FIELDS])
+        rows.coalesce(1).write.parquet(f"{path}/{name}.parquet")
     with pytest.MonkeyPatch.context() as patch:
         patch.setitem(models.BOOSTED, "maxIter", 3)
         patch.setitem(models.FOREST, "numTrees", 3)
         patch.setitem(models.FOREST, "maxDepth", 4)
-        yield f"{data_root}/sf0.001"
+        yield path
 
 
 @pytest.fixture(scope="module")
