@@ -8,7 +8,6 @@ any is known, else of the next shorter length.
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterator
 
@@ -19,9 +18,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.text_bytes import member_of, mix
 
-# Numbers such as fractions and superscripts count as word characters for the pattern, but aren't letters.
-NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
-WORD = re.compile(rf"[^\W_{NUMBERS}]+")
+WORD = re.compile(r"[^\W\d_]+")
 GRAM_SIZES = (5, 4, 3, 2, 1)
 MEMORY = 500_000
 
@@ -29,6 +26,14 @@ MEMORY = 500_000
 FACTORS = np.random.default_rng(19).integers(0, 2**63, max(GRAM_SIZES) + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def letter_words(text: str) -> list[str]:
+    """Runs of letters.  The pattern also takes numbers such as fractions and superscripts for letters; words with one are divided there."""
+    words = WORD.findall(text)
+    if all(map(str.isalpha, words)):
+        return words
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+
+
 def grams(words: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each character n-gram of the words, and the word it is from; from two characters on, ends count as characters."""
     text = "".join(words) if size == 1 else "".join(f"<{w}>" for w in words)
@@ -46,7 +51,7 @@ class LanguageModel:
     def __init__(self, labelled: Iterator[tuple[str, str]], min_count: int = 3) -> None:
         counts: dict[str, Counter] = {}
         for text, lang in labelled:
-            counts.setdefault(lang, Counter()).update(WORD.findall(text.lower()))
+            counts.setdefault(lang, Counter()).update(letter_words(text.lower()))
         self.langs = sorted(counts)
         known = sorted({w for own in counts.values() for w in own})
         seen = np.array([[counts[lang][w] for lang in self.langs] for w in known], np.float64).reshape(len(known), len(self.langs))
@@ -88,7 +93,7 @@ class LanguageModel:
 
     def predict_all(self, texts: list[str | None], memory: "WordMemory") -> list[tuple[str, float]]:
         """Most likely language and its share of the probability for each text, ``und`` and 0 without letters."""
-        found = [WORD.findall((text or "").lower()) for text in texts]
+        found = [letter_words((text or "").lower()) for text in texts]
         memory.learn(self, {w for own in found for w in own})
         out = []
         for own in found:
