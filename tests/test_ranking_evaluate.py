@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -75,3 +76,36 @@ def test_top_keys_keeps_repeats_and_handles_one_big_group(spark):
     df = spark.createDataFrame(rows, "g long, k long")
     got = {r["g"]: r["keys"] for r in monitor.top_keys(df, "g", "k", 5).collect()}
     assert got == {1: [1, 2, 3, 3, 4], 2: [9]}
+
+
+def test_exact_medians_of_many_columns_equal_plain_sorts(spark):
+    rng = random.Random(9)
+    draw = [lambda: rng.gauss(0, 1e6), lambda: rng.choice([0.0, -0.0, 1.0]), lambda: rng.choice([float("-inf"), 2.0, float("inf")]),
+            lambda: rng.choice([None, float("nan"), rng.random()]), lambda: float("-inf"), lambda: None]
+    rows = [tuple(d() for d in draw) for _ in range(6001)]
+    columns = [f"x{i}" for i in range(len(draw))]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns)).repartition(5)
+    got = {r["column"]: (r["n_used"], r["median"]) for r in features.exact_medians(df, columns).collect()}
+    want = {}
+    for i, c in enumerate(columns):
+        values = sorted(r[i] for r in rows if r[i] is not None and r[i] == r[i])
+        if values:
+            want[c] = (len(values), values[math.ceil(len(values) / 2) - 1])
+    assert got == want and "x5" not in got
+
+
+def test_median_outside_its_bracket_is_not_taken(spark):
+    df = spark.createDataFrame([(float(v),) for v in range(9)], "x double")
+    for bracket, want in {(5.0, 7.0): {}, (0.0, 2.0): {}, (4.0, 4.0): {"x": (9, 4.0)}, (3.0, 9.0): {"x": (9, 4.0)}}.items():
+        assert features._ranked_medians(df, ["x"], {"x": bracket}) == want
+
+
+def test_category_indexes_equal_a_plain_ranking(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice(["a", "A", " a", "", None, "é", "\U0001f600", "￮", str(rng.randrange(300))]), str(i % 3)) for i in range(3000)]
+    got = features.category_indexes(spark.createDataFrame(rows, "v string, w string").repartition(6), ["v", "w"]).collect()
+    for place, column in enumerate(("v", "w")):
+        counts = Counter(r[place] for r in rows if r[place] is not None)
+        want = sorted(counts, key=lambda value: (-counts[value], value))
+        own = sorted((r for r in got if r["column"] == column), key=lambda r: r["idx"])
+        assert [(r["value"], r["n"], r["idx"], r["width"]) for r in own] == [(v, counts[v], i, len(want)) for i, v in enumerate(want)]

@@ -19,11 +19,12 @@ streaming DataFrames alike:
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +36,8 @@ from txnrisk.operators.schema import KEY, LABEL, role_of
 SPARSE_THRESHOLD = 0.9
 # Rank error of approximate medians: 1 / accuracy of percentile_approx.
 APPROX_ACCURACY = 1000
+# Share of the rows from which brackets around the exact medians are taken.
+SAMPLED_SHARE = 0.05
 # Prefix given to category text inside the preprocessing stages.
 LABEL_PREFIX = "="
 
@@ -73,26 +76,61 @@ def _long(df: DataFrame, columns: list[str], cast: str) -> DataFrame:
     return df.selectExpr(sql_unpivot(columns, cast))
 
 
-def exact_medians(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column, n_used, median): the lower median (the ceil(n/2)-th smallest)
-    of each column's values that are neither NULL nor NaN, as a double.
+def _usable(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column, value) of the given columns' values that are neither NULL nor NaN."""
+    v = F.col("value")
+    return _long(df, columns, "double").filter(v.isNotNull() & ~F.isnan(v))
+
 
-    Values are collapsed to (column, value) counts, which removes any hot
-    value, then ranked with range-partitioned cumulative counts.  Columns with
-    no usable value get no row.
+def _brackets(df: DataFrame, columns: list[str]) -> dict[str, tuple[float, float]]:
+    """For each column two values that very likely enclose its median, four standard errors away in a sample of rows."""
+    grid = [i / 100 for i in range(101)]
+    sampled = _usable(df.sample(SAMPLED_SHARE, seed=1), columns).groupBy("column").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("value", grid, APPROX_ACCURACY).alias("at"))
+    found = {}
+    for column, n, at in sampled.collect():
+        steps = math.ceil(100 * (2 / math.sqrt(n) + 1 / APPROX_ACCURACY))
+        if steps < 50:
+            found[column] = (at[50 - steps], at[50 + steps])
+    return found
+
+
+def _ranked_medians(df: DataFrame, columns: list[str], brackets: dict[str, tuple[float, float]]) -> dict[str, tuple[int, float]]:
+    """(n_used, lower median) of each column whose median lies within its bracket; without a bracket all values are ranked.
+
+    Values outside a bracket are only counted, under the stand-ins -Infinity and Infinity.
     """
-    spark = df.sparkSession
-    if not columns:
-        return spark.createDataFrame([], "column string, n_used bigint, median double")
-    v = F.col("value")
-    counts = (_long(df, columns, "double").filter(v.isNotNull() & ~F.isnan(v))
+    everything = (-math.inf, math.inf)
+    # One row per column.
+    ends = F.broadcast(df.sparkSession.createDataFrame([(c, *brackets.get(c, everything)) for c in columns], "column string, low double, high double"))
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    counts = (_usable(df, columns).join(ends, "column")
+              .select("column", F.when(value < low, -math.inf).when(value > high, math.inf).otherwise(value).alias("value"))
               .groupBy("column", "value").agg(F.count(F.lit(1)).alias("w")))
     cum = cumulative_sums(counts, ["column"], "value", ["w"])
-    totals = cum.groupBy("column").agg(F.max("cum_w").alias("n_used"))
+    totals = F.broadcast(cum.groupBy("column").agg(F.max("cum_w").alias("n_used")))
     k = F.ceil(F.col("n_used") / 2)
-    return (cum.join(totals, "column")
-            .filter((F.col("cum_w") - F.col("w") < k) & (F.col("cum_w") >= k))
-            .select("column", F.col("n_used").cast("bigint").alias("n_used"), F.col("value").alias("median")))
+    found = cum.join(totals, "column").filter((F.col("cum_w") - F.col("w") < k) & (F.col("cum_w") >= k))
+    medians = {r["column"]: (r["n_used"], r["value"]) for r in found.select("column", "n_used", "value").collect()}
+    return {c: (n, m) for c, (n, m) in medians.items() if brackets.get(c, everything)[0] <= m <= brackets.get(c, everything)[1]}
+
+
+def exact_medians(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column, n_used, median): the lower median (the ceil(n/2)-th smallest)
+    of each column's values that are neither NULL nor NaN, as a double.
+
+    A sample of the rows brackets each median.  Then all values are counted,
+    but only those within the brackets are told apart, shuffled and ranked.
+    Columns whose median lies outside are ranked again as a whole, so the
+    result is exact whatever the sample.  Columns with no usable value get no row.
+    """
+    medians = {}
+    if columns:
+        medians = _ranked_medians(df, columns, _brackets(df, columns))
+        rest = [c for c in columns if c not in medians]
+        if rest:
+            medians |= _ranked_medians(df, rest, {})
+    return df.sparkSession.createDataFrame([(c, *found) for c, found in medians.items()], "column string, n_used bigint, median double")
 
 
 def approx_medians(df: DataFrame, columns: list[str], accuracy: int = APPROX_ACCURACY) -> DataFrame:
@@ -101,23 +139,22 @@ def approx_medians(df: DataFrame, columns: list[str], accuracy: int = APPROX_ACC
     spark = df.sparkSession
     if not columns:
         return spark.createDataFrame([], "column string, median double")
-    v = F.col("value")
-    return (_long(df, columns, "double").filter(v.isNotNull() & ~F.isnan(v))
-            .groupBy("column").agg(F.percentile_approx("value", 0.5, accuracy).alias("median")))
+    return _usable(df, columns).groupBy("column").agg(F.percentile_approx("value", 0.5, accuracy).alias("median"))
 
 
 def category_indexes(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column, value, n, idx, width): each non-NULL value's count and index by
     descending count, ties by code-point order; width is the column's number
-    of distinct values.  Values compare exactly."""
+    of distinct values.  Values compare exactly.  A column's values are ranked
+    in ranges, side by side, so no task holds a whole column."""
     spark = df.sparkSession
     if not columns:
         return spark.createDataFrame([], "column string, value string, n bigint, idx int, width int")
     counts = (_long(df, columns, "string").filter(F.col("value").isNotNull())
               .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("column").orderBy(F.col("n").desc(), F.col("value").asc())
-    return counts.select("column", "value", "n", (F.row_number().over(w) - 1).cast("int").alias("idx"),
-                         F.count(F.lit(1)).over(Window.partitionBy("column")).cast("int").alias("width"))
+    ranked = cumulative_sums(counts.withColumn("one", F.lit(1).cast("bigint")), "column", [F.desc("n"), F.asc("value")], ["one"])
+    widths = F.broadcast(ranked.groupBy("column").agg(F.max("cum_one").cast("int").alias("width")))  # one row per column
+    return ranked.join(widths, "column").select("column", "value", "n", (F.col("cum_one") - 1).cast("int").alias("idx"), "width")
 
 
 @dataclass
@@ -220,8 +257,10 @@ def state_frames(state: FeatureState, spark) -> tuple[DataFrame, DataFrame]:
     return num, cat
 
 
-# Largest category dictionary (one-hot slots) that is broadcast to every task.
-MAX_BROADCAST_CATEGORIES = 2_000_000
+# Largest category dictionary, in bytes, that is broadcast to every task.
+MAX_BROADCAST_BYTES = 256 << 20
+# What an entry takes in the broadcast table beside its text: index, row header and hash slot.
+ENTRY_BYTES = 64
 
 
 def encode_categories(rows: DataFrame, categories: DataFrame, columns: list[str], key: str = KEY) -> DataFrame:
@@ -229,15 +268,16 @@ def encode_categories(rows: DataFrame, categories: DataFrame, columns: list[str]
     (k when NULL or unseen), its one-hot slot (NULL when all zeros) and k.
 
     ``categories`` is (column, value, idx, width): the one-hot layout, which
-    the model holds anyway.  It is broadcast when its size is within
-    ``MAX_BROADCAST_CATEGORIES`` (checked), so hot values such as a flag's 'T'
-    or the many NULLs never gather in one shuffle partition; beyond that a
-    shuffle join is used.  Widths (one row per column) are always broadcast.
+    the model holds anyway.  It is broadcast when its measured size is within
+    ``MAX_BROADCAST_BYTES``, so hot values such as a flag's 'T' or the many
+    NULLs never gather in one shuffle partition; beyond that a shuffle join is
+    used, whose large partitions adaptive execution splits.  Widths (one row per column) are always broadcast.
     """
     long = rows.selectExpr(quote_name(key), sql_unpivot(columns, "string"))
     cats = categories.select("column", "value", "idx")
     widths = categories.groupBy("column").agg(F.max("width").alias("width"))
-    small = categories.count() <= MAX_BROADCAST_CATEGORIES
+    size = categories.agg(F.sum(F.octet_length("column") + F.octet_length("value") + ENTRY_BYTES)).first()[0] or 0
+    small = size <= MAX_BROADCAST_BYTES
     j = (long.join(F.broadcast(cats) if small else cats, ["column", "value"], "left")
          .join(F.broadcast(widths), "column", "left"))
     k = F.coalesce(F.col("width"), F.lit(0))

@@ -13,19 +13,20 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def cumulative_sums(df: DataFrame, group_col: str | list[str], order_col: str, weight_cols: list[str],
+def cumulative_sums(df: DataFrame, group_col: str | list[str], order_col: str | list[Column], weight_cols: list[str],
                     num_partitions: int | None = None, descending: bool = False) -> DataFrame:
     """Add ``cum_<w>``: the sum of ``w`` over rows of the same group whose order
     value is at or before this row's (inclusive), for each weight column.
 
     ``df`` must hold one row per (group, order value): collapse ties first,
     which also removes any hot key.  Order values must not be NULL.  With
-    ``descending`` the order runs from the largest value down.
+    ``descending`` the order runs from the largest value down; sort columns
+    in place of a name bring their own directions.
     """
     if isinstance(group_col, list):
         if len(group_col) != 1:
@@ -35,8 +36,9 @@ def cumulative_sums(df: DataFrame, group_col: str | list[str], order_col: str, w
     from txnrisk.config import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    keys = [F.col(group_col).asc(), order]
+    if isinstance(order_col, str):
+        order_col = [F.col(order_col).desc() if descending else F.col(order_col).asc()]
+    keys = [F.col(group_col).asc(), *order_col]
     # Reliable checkpoint: the partition layout must be identical when the
     # offsets are computed and when the running sums are added.
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
