@@ -30,6 +30,8 @@ CASES = [
     (profiling.device_fraud_rates, profiling.DEVICE_FRAUD_RATES_SQL),
     (monitoring.served_precision_recall_by_model, monitoring.SERVED_PRECISION_RECALL_BY_MODEL_SQL),
     (history.card_history_features, history.CARD_HISTORY_FEATURES_SQL),
+    (monitoring.service_health_by_hour, monitoring.SERVICE_HEALTH_BY_HOUR_SQL),
+    (monitoring.inconsistent_served_scores, monitoring.INCONSISTENT_SERVED_SCORES_SQL),
 ]
 
 
