@@ -28,7 +28,8 @@ def work_dir(spark: SparkSession) -> str:
     Uses the cluster's ``spark.checkpoint.dir``.  Only when it is unset and the
     session runs in local mode does it fall back to a fresh temporary folder;
     on a cluster an unset checkpoint folder is an error, because executors
-    cannot share a machine-local folder.
+    cannot share a machine-local folder.  A path without a scheme may be a
+    shared mount, so it is taken as the cluster names it.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
@@ -55,7 +56,3 @@ def scoped_path(spark: SparkSession, kind: str, *parts: str) -> str:
     """A stable folder under the work folder for ``kind``, keyed by ``parts``."""
     digest = hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/{kind}/{digest}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
