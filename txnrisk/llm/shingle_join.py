@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.components import connected_components
 from txnrisk.llm.text_bytes import LOWER, WHITE_SPACE, SpanHasher, member_of, mix, slices, words
+from txnrisk.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 PERCENT = 75
