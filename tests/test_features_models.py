@@ -40,6 +40,19 @@ def test_preprocessor_imputes_and_one_hot_encodes(spark):
     assert features.layout(state) == [(0, "x", None), (1, "v", "c"), (2, "v", ""), (3, "v", "a"), (4, "v", "b")]
 
 
+def test_numerics_travel_through_the_stages_as_one_column(spark):
+    names = [f"x{i}" for i in range(40)]
+    df = spark.createDataFrame([(1, 0, *map(float, range(40)), "a"), (2, 1, *[None] * 39, 7.0, "b")],
+                               "TransactionID long, isFraud int, " + ", ".join(f"{n} double" for n in names) + ", v string")
+    pre = features.preprocessor(_state(spark, df), spark)
+    out = pre.transform(df)
+    assert len(out.columns) - len(df.columns) == 5  # numerics, text, index, one-hot block, features
+    got = {r[0]: r[1] for r in out.select("TransactionID", vector_to_array("features")).collect()}
+    order = sorted(range(40), key=lambda i: names[i])
+    assert got[1] == [*map(float, order), 1.0, 0.0] and got[2] == [7.0 if i == 39 else float(i) for i in order] + [0.0, 1.0]
+    assert pre.transform(df.limit(0)).count() == 0
+
+
 def test_sparse_and_unusable_columns_are_dropped(spark):
     rows = [(i, i % 2, float(i), None if i else 1.0, None) for i in range(20)]
     fit = spark.createDataFrame(rows, "TransactionID long, isFraud int, x double, mostly_null double, s string")
