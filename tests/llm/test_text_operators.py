@@ -8,6 +8,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -215,6 +216,37 @@ def test_url_rules_and_model(spark):
         ("a.net", "/x", "net/"), ("b.example.net", "/en/1", "example.net/en/"), ("", "", None), ("", "", None), ("net", "", None), ("x.org", "/fr/", "org/fr/")]
 
 
+def test_url_filter_learns_from_every_url(spark):
+    urls = [f"http://{'casino.' if i % 3 == 0 else ''}a{i % 11}.com/{i}" for i in range(45_000)]
+    rows = spark.createDataFrame([(u,) for u in [*urls, None]], "url string").repartition(7)
+    model = url_markov.fit_url_filter(rows)
+    for own, bad in zip(model.models, (True, False), strict=True):
+        used = [u for u in urls if ("casino" in u) == bad]
+        whole = Counter(u[max(0, i - 6) : i + 1] for u in used for i in range(len(u)))
+        assert own.counts[own.strings >> np.uint64(56) == 0].sum() == sum(map(len, used))
+        assert sorted(own.counts[own.strings >> np.uint64(56) == 6]) == sorted(whole.values())
+    # With room for few strings, those after rare contexts are left out and the others keep their counts.
+    small = url_markov.fit_url_filter(rows, max_strings=500)
+    for own, every in zip(small.models, model.models, strict=True):
+        assert 0 < len(own.strings) <= 500
+        assert (every.counts[np.searchsorted(every.strings, own.strings)] == own.counts).all()
+
+
+def test_url_threshold_separates_best(spark):
+    rng = random.Random(3)
+    urls = ["".join(rng.choice("abcd" if i % 2 else "cdef") for _ in range(6)) for i in range(300)]
+    rows = spark.createDataFrame([(u, 2 * (i % 2) + i // 2 % 2) for i, u in enumerate(urls)], "url string, part long")
+    strings, counts = url_markov.count_strings(rows, 1 << 20)
+    filters = [url_markov.UrlFilter((url_markov.MarkovModel(strings, counts[:, 3 - half]), url_markov.MarkovModel(strings, counts[:, 1 - half]))) for half in (0, 1)]
+    scores = np.array([filters[i // 2 % 2].score(pa.array([u]))[0] for i, u in enumerate(urls)])
+    bad = np.arange(300) % 2 == 1
+
+    def right(threshold):
+        return (scores[~bad] <= threshold).mean() + (scores[bad] > threshold).mean()
+
+    assert right(url_markov.best_threshold(rows, filters)) == pytest.approx(max(map(right, scores)))
+
+
 @pytest.mark.parametrize(("frequent", "numbered"), [(8, 65534), (1024, 65534), (8, 20), (1024, 3)])
 def test_cross_entropy_equals_plain_counts(spark, texts, frequent, numbered):
     rows = [(i, t[1], None if i % 7 == 0 else i % 3 == 0) for i, t in enumerate(texts)]

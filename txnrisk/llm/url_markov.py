@@ -9,15 +9,22 @@ threshold is the one that separates the labelled URLs best.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.text_bytes import slices
+from txnrisk.operators.ranking import cumulative_sums
 
 ORDER = 6
+# URLs are counted in four parts: two halves of the accepted ones, then two of the rejected ones.
+PARTS = 4
+COUNT_BYTES = 1 << 20
+# Strings that the models may hold, with 16 bytes each and for each of the two.
+MAX_STRINGS = 1 << 20
 DOMAIN_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 # Words in host names that mark a URL as unwanted for training the filter.
 UNWANTED_WORDS = ("casino", "pills", "bets", "spam", "ads", "viagra", "porn", "xxx", "loans", "lottery")
@@ -36,77 +43,121 @@ def contexts(data: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
 
 
 class MarkovModel:
-    """Counts of byte strings up to ORDER + 1 bytes, with interpolated estimates."""
-
-    def __init__(self, urls: list[str]) -> None:
-        self.tables = []
-        for _, data, offsets in slices(pa.array(urls, pa.string()), 1 << 30):
-            for order in range(ORDER + 1):
-                grams, counts = np.unique(contexts(data, offsets, order), return_counts=True)
-                before, first = np.unique(grams >> np.uint64(8), return_index=True)
-                seen = np.add.reduceat(counts, first)
-                kinds = np.diff([*first, len(grams)])
-                self.tables.append((grams, counts, before, seen, kinds))
+    """Byte strings of up to ORDER + 1 bytes with their counts, and interpolated estimates from them.
+
+    ``strings`` are sorted numbers as ``contexts`` gives them.
+    """
+
+    def __init__(self, strings: np.ndarray, counts: np.ndarray) -> None:
+        self.strings, self.counts = strings[counts > 0], counts[counts > 0]
+        self.before, first = np.unique(self.strings >> np.uint64(8), return_index=True)
+        self.seen = np.add.reduceat(self.counts, first) if len(first) else self.counts
+        self.kinds = np.diff([*first, len(self.strings)])
 
     def log_likelihood(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Natural log of each byte's probability after the bytes before it."""
         chance = np.full(len(data), 1 / 256)
-        for order, (grams, counts, before, seen, kinds) in enumerate(self.tables):
+        for order in range(ORDER + 1 if len(self.strings) else 0):
             code = contexts(data, offsets, order)
-            at = np.minimum(np.searchsorted(grams, code), len(grams) - 1)
-            own = np.where(grams[at] == code, counts[at], 0)
+            at = np.minimum(np.searchsorted(self.strings, code), len(self.strings) - 1)
+            own = np.where(self.strings[at] == code, self.counts[at], 0)
             past = code >> np.uint64(8)
-            at = np.minimum(np.searchsorted(before, past), len(before) - 1)
-            known = before[at] == past
-            chance = np.where(known, (own + kinds[at] * chance) / (seen[at] + kinds[at]), chance)
+            at = np.minimum(np.searchsorted(self.before, past), len(self.before) - 1)
+            known = self.before[at] == past
+            chance = np.where(known, (own + self.kinds[at] * chance) / (self.seen[at] + self.kinds[at]), chance)
         return np.log(chance)
 
 
+@dataclass
 class UrlFilter:
-    """Scores URLs; above ``threshold`` they look more like the rejected ones."""
-
-    def __init__(self, accepted: list[str], rejected: list[str]) -> None:
-        self.models = (MarkovModel(rejected), MarkovModel(accepted)) if accepted and rejected else None
-        self.threshold = 0.0
-        if self.models:
-            # Calibrate on halves that the scored half's models have not seen.
-            halves = [(MarkovModel(rejected[1 - i :: 2] or rejected), MarkovModel(accepted[1 - i :: 2] or accepted)) for i in (0, 1)]
-            good = np.concatenate([self._score(accepted[i::2], halves[i]) for i in (0, 1)])
-            bad = np.concatenate([self._score(rejected[i::2], halves[i]) for i in (0, 1)])
-            scores, weight = np.concatenate([good, bad]), np.repeat([1 / len(good), -1 / len(bad)], [len(good), len(bad)])
-            by = np.argsort(scores)
-            right = np.cumsum(weight[by])
-            best = int(right.argmax())
-            above = scores[by][min(best + 1, len(scores) - 1)]
-            self.threshold = float((scores[by][best] + above) / 2)
-
-    @staticmethod
-    def _score(urls, models) -> np.ndarray:
+    """Scores URLs; above ``threshold`` they look more like the rejected ones.
+
+    ``models`` are those of the rejected and of the accepted URLs, None if there are no URLs of either kind.
+    """
+
+    models: tuple[MarkovModel, MarkovModel] | None
+    threshold: float = 0.0
+
+    def score(self, urls: pa.Array) -> np.ndarray:
+        """Log-likelihood difference for each character: over 0 where the rejected URLs' model fits better."""
+        if not self.models:
+            return np.zeros(len(urls))
         out = []
-        for _, data, offsets in slices(pa.array(urls, pa.string()) if isinstance(urls, list) else urls):
-            apart = models[0].log_likelihood(data, offsets) - models[1].log_likelihood(data, offsets) if len(data) else np.zeros(0)
+        for _, data, offsets in slices(urls):
+            apart = self.models[0].log_likelihood(data, offsets) - self.models[1].log_likelihood(data, offsets) if len(data) else np.zeros(0)
             sums = np.concatenate([[0.0], np.cumsum(apart)])[offsets]
             out.append(np.diff(sums) / np.maximum(np.diff(offsets), 1))
         return np.concatenate(out) if out else np.zeros(0)
 
-    def score(self, urls) -> np.ndarray:
-        """Log-likelihood difference for each character: over 0 where the rejected URLs' model fits better."""
-        return self._score(urls, self.models) if self.models else np.zeros(len(urls))
+
+def count_strings(urls: DataFrame, max_strings: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted strings of up to ORDER + 1 bytes, and how often each occurs in the URLs of each part 0 to 3.
+
+    All URLs are counted.  If there are more than ``max_strings`` strings, those
+    after the rarest contexts are left out, so that shorter contexts stand in for these.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = batch.column(1).to_numpy()
+            for first, data, offsets in slices(batch.column(0), COUNT_BYTES):
+                part = np.repeat(parts[first : first + len(offsets) - 1], np.diff(offsets))
+                for order in range(ORDER + 1):
+                    names, at = np.unique(contexts(data, offsets, order), return_inverse=True)
+                    counts = np.bincount(at * PARTS + part, minlength=PARTS * len(names)).reshape(-1, PARTS)
+                    yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), *map(pa.array, counts.T.copy())], names=["string", *own])
+
+    own = [f"n{i}" for i in range(PARTS)]
+    counted = urls.select("url", "part").mapInArrow(run, f"string long, {', '.join(f'{n} long' for n in own)}").groupBy("string").agg(*[F.sum(n).alias(n) for n in own])
+    # At most 256 strings share a context.  Levels are powers of two.
+    seen = F.sum(sum(F.col(n) for n in own)).over(Window.partitionBy(F.shiftrightunsigned("string", 8)))
+    levelled = counted.withColumn("level", F.length(F.bin(seen))).checkpoint()
+    sizes = {r["level"]: r["count"] for r in levelled.groupBy("level").count().collect()}
+    least = next((level for level in sorted(sizes) if sum(n for other, n in sizes.items() if other >= level) <= max_strings), max(sizes, default=0))
+    found = levelled.where(F.col("level") >= least).drop("level").toArrow()
+    strings = found["string"].to_numpy().view(np.uint64)
+    by = np.argsort(strings)
+    return strings[by], np.column_stack([found[n].to_numpy() for n in own])[by]
+
+
+def best_threshold(urls: DataFrame, filters: list[UrlFilter]) -> float:
+    """The score that separates all accepted from all rejected URLs best; ``filters`` has one filter for each half, learned from the other."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = batch.column(1).to_numpy()
+            for half, model in enumerate(filters):
+                own = parts % 2 == half
+                yield pa.RecordBatch.from_arrays([pa.array(model.score(batch.column(0).filter(pa.array(own)))), pa.array(parts[own] // 2)], names=["score", "bad"])
+
+    counts = (urls.select("url", "part").mapInArrow(run, "score double, bad long").groupBy(F.lit(0).alias("all"), "score")
+              .agg(F.count_if(F.col("bad") == 0).alias("good"), F.sum("bad").alias("bad")))
+    ranked = cumulative_sums(counts, "all", "score", ["good", "bad"])
+    good, bad = ranked.agg(F.max("cum_good"), F.max("cum_bad")).first()
+    best = ranked.orderBy((F.col("cum_good") / good - F.col("cum_bad") / bad).desc(), "score").first()["score"]
+    above = ranked.where(F.col("score") > best).agg(F.min("score")).first()[0]
+    return best if above is None else (best + above) / 2
 
 
-def fit_url_filter(urls: DataFrame, unwanted: tuple[str, ...] = UNWANTED_WORDS, max_urls: int = 20_000) -> UrlFilter:
-    """Learn from the column url, in which ``unwanted`` words of the host mark the rejected ones.
+def fit_url_filter(urls: DataFrame, unwanted: tuple[str, ...] = UNWANTED_WORDS, max_strings: int = MAX_STRINGS) -> UrlFilter:
+    """Learn from every URL in the column url, in which ``unwanted`` words of the host mark the rejected ones.
 
-    At most about ``max_urls`` URLs of either kind are used, drawn by their hash.
+    The threshold comes from all URLs too, each scored by models of the half
+    that it isn't in.  ``max_strings`` bounds the models, which every task holds.
     """
     host = F.lower(F.regexp_extract("url", "://([^/?#]*)", 1))
     bad = F.coalesce(F.regexp_like(host, F.lit(rf"(^|[.-])({'|'.join(unwanted)})([.-]|$)")), F.lit(False))
-    known = urls.where("url IS NOT NULL").select("url", bad.alias("bad"))
-    sizes = {r.bad: r["count"] for r in known.groupBy("bad").count().collect()}
-    share = F.when(F.col("bad"), max_urls / max(1, sizes.get(True, 0))).otherwise(max_urls / max(1, sizes.get(False, 0)))
-    sample = known.where(F.pmod(F.xxhash64("url", F.lit("draw")), F.lit(1_000_000)) / 1_000_000 < share).collect()
-    of = {kind: sorted(r.url for r in sample if r.bad == kind) for kind in (False, True)}
-    return UrlFilter(of[False], of[True])
+    half = F.pmod(F.xxhash64("url", F.lit("half")), F.lit(2))
+    known = urls.where("url IS NOT NULL").select("url", (2 * bad.cast("int") + half).cast("long").alias("part"))
+    strings, counts = count_strings(known, max_strings)
+    kinds = counts[:, 2:], counts[:, :2]
+    if not all(own.any() for own in kinds):
+        return UrlFilter(None)
+
+    def model(own: np.ndarray, left_out: int) -> MarkovModel:
+        rest = own[:, 1 - left_out]
+        return MarkovModel(strings, rest if rest.any() else own.sum(axis=1))
+
+    threshold = best_threshold(known, [UrlFilter((model(kinds[0], half), model(kinds[1], half))) for half in (0, 1)])
+    return UrlFilter((MarkovModel(strings, kinds[0].sum(axis=1)), MarkovModel(strings, kinds[1].sum(axis=1))), threshold)
 
 
 def judge_urls(urls: DataFrame, model: UrlFilter, rules=DOMAIN_RULES) -> DataFrame:
