@@ -32,7 +32,9 @@ START, OTHER = 0, 1
 # In the table of word counts, the keys of the number of documents with words and of the number of all words.
 DOCUMENTS, TOTAL = 0, 1
 SMOOTHING = 4.0
-COUNT_BYTES = 4 << 20
+# Bytes of text that a task takes at a time, to count words and to tell pairs apart; its arrays take many times as much.
+COUNT_BYTES = 1 << 20
+PAIR_BYTES = 1 << 18
 
 
 def hashed_words(texts: pa.Array, limit: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -154,7 +156,7 @@ def document_pairs(documents: DataFrame, vocabulary: Vocabulary, frequent: np.nd
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = flags(batch.column(2))
-            for first, keys, bounds in hashed_words(batch.column(1), 1 << 20):
+            for first, keys, bounds in hashed_words(batch.column(1), PAIR_BYTES):
                 sizes = np.diff(bounds)
                 rows = np.arange(len(sizes))
                 numbers = vocabulary.pairs(keys, bounds)
