@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from txnrisk.operators import features
+from txnrisk.operators import features, models
 from txnrisk.operators.models import ModelBundle, train
 from pyspark.ml import PipelineModel
 
@@ -110,3 +110,13 @@ def test_boosted_probability_follows_tree_margins_and_bundle_round_trips(spark,
     one = {r["TransactionID"]: r["fraud_probability"] for r in bundle.score(raw).collect()}
     two = {r["TransactionID"]: r["fraud_probability"] for r in again.score(raw).collect()}
     assert one == two and len(one) == 400 and all(0 <= p <= 1 for p in one.values())
+
+
+def test_stored_vectors_are_fitted_in_small_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "FIT_PART_BYTES", 64 << 10)
+    rows = spark.range(40_000).select((F.col("id") % 2).alias("isFraud"), F.rand(1).alias("x")).coalesce(1)
+    models.write_prepared(rows, str(tmp_path / "rows"))
+    found = models.read_for_fit(spark, str(tmp_path / "rows"))
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) <= 20_000
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") != str(64 << 10)
