@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import sys
 from collections import Counter
 from hashlib import sha256
 
@@ -206,6 +207,14 @@ def test_classifiers_on_invented_labels(spark, empty):
     assert min(scores[i] for i in range(0, 400, 2)) > max(scores[i] for i in range(1, 400, 2))
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_encoder_remembers_little():
+    coder = byte_pair.BytePairCoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for start in range(0, 300_000, 10_000):
+        coder.encode_all([" ".join(f"{i * 7919:x}" for i in range(start, start + 10_000))])
+    assert sum(sys.getsizeof(fragment) + sys.getsizeof(ids) for fragment, ids in coder.memory.items()) < 15 << 20
+
+
 def test_url_rules_and_model(spark):
     urls = [f"http://{'casino' if i % 4 == 0 else 'news'}-{i % 7}.site.com/{i}" for i in range(200)]
     odd = ["HTTP://A.NET/x?q", "http://b.example.net/en/1", "no scheme", None, "http://net", "http://x.org/fr/#a"]

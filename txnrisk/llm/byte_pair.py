@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SPACES = " \t\n\v\f\r"
 # Fragments remembered by a task; enough for the common words.
-MEMORY = 400_000
+MEMORY = 100_000
 NO_RANK = 1 << 40
 
 
@@ -42,29 +42,30 @@ class BytePairCoder:
             content = json.load(file)
         byte_of = byte_letters()
         raw = {token: bytes(byte_of[c] for c in token) for token in content["model"]["vocab"]}
-        self.ids = {raw[token]: i for token, i in content["model"]["vocab"].items()}
+        id_of = {raw[token]: i for token, i in content["model"]["vocab"].items()}
         pairs = (x.split(" ") if isinstance(x, str) else x for x in content["model"]["merges"])
-        self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], np.uint32)
+        self.byte_ids = np.array([id_of[bytes([b])] for b in range(256)], np.uint32)
         # Mergeable pairs as one number each, sorted, with their ranks and the token that each rank makes.
-        merges = [(self.ids[raw[a]] << 16 | self.ids[raw[b]], self.ids[raw[a] + raw[b]]) for a, b in pairs]
+        merges = [(id_of[raw[a]] << 16 | id_of[raw[b]], id_of[raw[a] + raw[b]]) for a, b in pairs]
         keys = np.array([key for key, _ in merges], np.uint32)
         self.merge_ranks = np.argsort(keys)
         self.merge_keys = keys[self.merge_ranks]
         self.merged = np.array([made for _, made in merges], np.uint32)
         self.added = {x["content"]: x["id"] for x in content["added_tokens"]}
-        self.tokens = {i: token for token, i in self.ids.items()} | {i: text.encode() for text, i in self.added.items()}
+        self.tokens = {i: token for token, i in id_of.items()} | {i: text.encode() for text, i in self.added.items()}
         self.inside = np.zeros((256, 256), bool)
-        for token in self.ids:
+        for token in id_of:
             self.inside[list(token[:-1]), list(token[1:])] = True
         # Characters that stand before white space inside a token, mostly white space themselves.
-        texts = [token.decode("utf-8", "replace") for token in self.ids if any(c in token for c in SPACES.encode())]
+        texts = [token.decode("utf-8", "replace") for token in id_of if any(c in token for c in SPACES.encode())]
         blank = set(SPACES) | {a for t in texts for a, b in zip(t, t[1:], strict=False) if b in SPACES}
         certain = "\ufffd" not in blank and not any(b in blank and a not in blank for t in texts for a, b in zip(t, t[1:], strict=False))
         kinds = re.escape("".join(sorted(blank)))
         # So a cut between any other character and one of these is certain.
         self.fragments = re.compile(f"[{kinds}]*[^{kinds}]+|[{kinds}]+" if certain else "(?s).+")
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
-        self.memory: dict[str, list[int]] = {}
+        # Token ids as unsigned 32-bit numbers; lists would take four times the space.
+        self.memory: dict[str, bytes] = {}
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of neighbouring tokens, NO_RANK for pairs that don't merge."""
@@ -126,8 +127,8 @@ class BytePairCoder:
         pieces = [piece.encode() for found in split for piece in found]
         tokens, piece = self._merge(pieces)
         ends = np.searchsorted(piece, np.cumsum([len(found) for found in split]))
-        start, ids = 0, tokens.tolist()
-        for fragment, end in zip(fragments, ends.tolist(), strict=True):
+        start, ids = 0, tokens.astype(np.uint32).tobytes()
+        for fragment, end in zip(fragments, (4 * ends).tolist(), strict=True):
             self.memory[fragment] = ids[start:end]
             start = end
 
@@ -149,8 +150,7 @@ class BytePairCoder:
                 if isinstance(part, int):
                     ids.append(part)
                 else:
-                    for fragment in part:
-                        ids += self.memory[fragment]
+                    ids += np.frombuffer(b"".join(map(self.memory.__getitem__, part)), np.uint32).tolist()
             out.append(ids)
         return out
 
