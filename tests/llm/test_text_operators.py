@@ -234,13 +234,25 @@ def test_url_filter_learns_from_every_url(spark):
         whole = Counter(u[max(0, i - 6) : i + 1] for u in used for i in range(len(u)))
         assert own.counts[own.strings >> np.uint64(56) == 0].sum() == sum(map(len, used))
         assert sorted(own.counts[own.strings >> np.uint64(56) == 6]) == sorted(whole.values())
-    # With room for few strings, those after rare contexts are left out and the others keep their counts.
+    # With room for few strings, those after rare contexts aren't held in memory and the others keep their counts.
     small = url_markov.fit_url_filter(rows, max_strings=500)
     for own, every in zip(small.models, model.models, strict=True):
         assert 0 < len(own.strings) <= 500
         assert (every.counts[np.searchsorted(every.strings, own.strings)] == own.counts).all()
 
 
+def test_url_filter_knows_rare_strings_too(spark):
+    urls = [f"http://{'casino.' if i % 3 == 0 else ''}a{i % 11}.com/{i * i}" for i in range(3000)]
+    pages = spark.createDataFrame([*enumerate(urls), (3000, None), (3001, "")], "page_id long, url string").repartition(5)
+    new = spark.createDataFrame([(0, "http://a3.com/123456"), (1, "ftp://unseen/\u00e9")], "page_id long, url string")
+    whole, small = url_markov.fit_url_filter(pages), url_markov.fit_url_filter(pages, max_strings=500)
+    assert len(small.models[0].strings) <= 500 < len(whole.models[0].strings)
+    assert small.threshold == pytest.approx(whole.threshold, abs=1e-9)
+    for rows in (pages, new):
+        scores = [{r.page_id: r.url_score for r in url_markov.judge_urls(rows, model).collect()} for model in (whole, small)]
+        assert scores[0] == pytest.approx(scores[1], abs=1e-9) and len(scores[0]) == rows.count()
+
+
 def test_url_threshold_separates_best(spark):
     rng = random.Random(3)
     urls = ["".join(rng.choice("abcd" if i % 2 else "cdef") for _ in range(6)) for i in range(300)]
