@@ -120,3 +120,11 @@ def test_stored_vectors_are_fitted_in_small_parts(spark, tmp_path, monkeypatch):
     sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 40_000 and max(sizes) <= 20_000
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") != str(64 << 10)
+
+
+def test_vectors_that_repeat_are_fitted_in_small_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "FIT_FILE_VALUES", 10_000)
+    rows = spark.range(40_000).select((F.col("id") % 2).alias("isFraud"), F.array_repeat(F.lit(1.0), 5).alias("features")).coalesce(1)
+    models.write_prepared(rows, str(tmp_path / "rows"), width=5)
+    sizes = [r["count"] for r in models.read_for_fit(spark, str(tmp_path / "rows")).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) <= 4 * 2_000
