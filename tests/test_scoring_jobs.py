@@ -2,6 +2,7 @@
 
 import math
 import os
+import shutil
 import subprocess
 import sys
 
@@ -182,3 +183,9 @@ def test_histogram_stream_equals_the_batch(spark, folder, tmp_path):
     log.write.parquet(str(tmp_path / "prediction_log.parquet"))
     assert sorted(map(tuple, jobs.score_histogram_stream(spark, str(tmp_path)).collect())) == \
         sorted(map(tuple, monitoring.score_histogram(spark, str(tmp_path)).collect()))
+
+
+def test_medians_leave_the_rows_to_be_scored_unjoined(spark, folder, tmp_path):
+    path = shutil.copytree(folder, tmp_path / "tables").as_posix()
+    assert training.approx_imputation_medians(spark, path).count() > 0
+    assert os.path.exists(training._path(spark, path, "joined_train")) and not os.path.exists(training._path(spark, path, "joined_test"))
